@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starledger.functions.measures import dec
 from starledger.functions.text import clean_postal_code, strip_outer
 from starledger.functions.values import parse_day, parse_decimal
 from starledger.schema import COLUMNS, DISCOUNT, EXACT, ORIGIN, SALES, TEXT_COLUMNS
@@ -28,8 +29,6 @@ ROW_RULES = [
 # Rule over several rows of one delivery.
 DUPLICATE_ROW_ID = "duplicate_row_id"
 
-ZERO = F.lit(0).cast(T.DecimalType(1, 0))
-ONE = F.lit(1).cast(T.DecimalType(1, 0))
 
 
 def _fits(value: Column, target: T.DecimalType) -> Column:
@@ -73,9 +72,9 @@ def stage_rows(rows: DataFrame) -> DataFrame:
         | (F.col("ship_date").isNotNull() & ship_day.isNull()),
         "bad_number": F.greatest(*[F.col(c).isNotNull() & ~number_ok[c] for c in number_ok]),
         "quantity_not_positive": usable("quantity") & (quantity_int <= 0),
-        "negative_sales": usable("sales") & (exact["sales"] < ZERO),
+        "negative_sales": usable("sales") & (exact["sales"] < dec(0)),
         "discount_out_of_range": usable("discount")
-        & ((exact["discount"] < ZERO) | (exact["discount"] > ONE)),
+        & ((exact["discount"] < dec(0)) | (exact["discount"] > dec(1))),
         "ship_before_order": ship_day < order_day,
     }
     rules = F.filter(

@@ -61,16 +61,23 @@ class LoadResult:
         return acc.accepted_rows(self.staged, self.acceptance)
 
 
+# Modules whose code decides what a load publishes.
+_LOAD_CODE = ["functions", "operators", "sources", "schema.py", "warehouse.py", "plans/load.py"]
+
+
 def _code_digest() -> str:
-    """Digest of the library source, so a stored version is reused only by the
-    code that would publish the same tables."""
+    """Digest of the load code, so a stored version is reused only by code that
+    would publish the same tables."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     h = hashlib.sha256()
-    for folder, _, names in sorted(os.walk(root)):
-        for name in sorted(names):
+    for part in _LOAD_CODE:
+        path = os.path.join(root, part)
+        files = [path] if os.path.isfile(path) else sorted(
+            os.path.join(folder, n) for folder, _, names in os.walk(path) for n in names)
+        for name in files:
             if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    h.update(name.encode())
+                with open(name, "rb") as fh:
+                    h.update(os.path.relpath(name, root).encode())
                     h.update(fh.read())
     return h.hexdigest()[:16]
 
@@ -131,16 +138,16 @@ def _counts(wh: Warehouse) -> dict[str, int]:
     return {r["t"]: int(r["n"]) for r in union.collect()}
 
 
-def load_warehouse(spark: SparkSession, source_dir: str,
-                   store: WarehouseStore | None = None) -> LoadResult:
-    """Run the full load of ``source_dir`` and publish it; raise LoadError on failure."""
-    store = store or store_for(spark, source_dir)
-    fingerprint = source_fingerprint(spark, source_dir)
-    version = store.new_version()
-    before = store.write(version, MANIFEST, source_fingerprints(spark, source_dir))
+def publish_load(spark: SparkSession, files: DataFrame, lines: DataFrame, store: WarehouseStore,
+                 fingerprint: str, manifest=None) -> LoadResult:
+    """Load raw export tables into a new version of ``store`` and commit it.
 
-    files = exports.export_files(spark, source_dir)
-    lines = exports.order_lines(spark, source_dir)
+    ``manifest`` is an optional callable returning the source manifest; it is
+    taken before and after the load, and any difference aborts the commit.
+    Raises LoadError when a rule or check fails; nothing is committed then.
+    """
+    version = store.new_version()
+    before = store.write(version, MANIFEST, manifest()) if manifest else None
     _, staged, rejected, acceptance = stage(spark, files, lines, store, version)
     accepted = acc.accepted_rows(staged, acceptance)
     check_accepted(accepted)
@@ -156,16 +163,26 @@ def load_warehouse(spark: SparkSession, source_dir: str,
     failed = audit.filter(F.col("status") != "PASS").collect()
     if failed:
         raise LoadError("post-load audit failed: " + ", ".join(r["check_name"] for r in failed))
-    moved = manifest_changes(before, source_fingerprints(spark, source_dir),
-                             ["kind", "key"]).limit(5).collect()
-    if moved:
-        raise LoadError("source changed during the load: " + ", ".join(r["key"] for r in moved))
+    if manifest:
+        moved = manifest_changes(before, manifest(), ["kind", "key"]).limit(5).collect()
+        if moved:
+            raise LoadError("source changed during the load: " + ", ".join(r["key"] for r in moved))
     rows = _counts(wh)
     store.commit(version, fingerprint, rows)
     wh = Warehouse(**wh.tables(), rows=rows)
     return LoadResult(version, wh, staged, acceptance, rejected, audit, fingerprint)
 
 
+def load_warehouse(spark: SparkSession, source_dir: str,
+                   store: WarehouseStore | None = None) -> LoadResult:
+    """Run the full load of ``source_dir`` and publish it; raise LoadError on failure."""
+    store = store or store_for(spark, source_dir)
+    return publish_load(
+        spark, exports.export_files(spark, source_dir), exports.order_lines(spark, source_dir),
+        store, source_fingerprint(spark, source_dir),
+        manifest=lambda: source_fingerprints(spark, source_dir))
+
+
 def open_version(store: WarehouseStore, head) -> LoadResult:
     """A committed version read back with its staging tables."""
     spark = store.spark
