@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators import acceptance as acc
-from starledger.operators import cleaning
+from starledger.operators import cleaning, profile
 from starledger.plans import kpis, lookups, reports, views
-from starledger.plans.load import published, published_warehouse
+from starledger.plans.load import published, published_warehouse, store_for
 from starledger.sources import exports
 
 
@@ -284,3 +284,75 @@ def month_lines(spark, source_dir):
 
 def below_average_products(spark, source_dir):
     return lookups.below_average_products(_wh(spark, source_dir))
+
+
+# -- profiling of the raw source ----------------------------------------------
+
+def raw_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw cells of the current deliveries, copies of a sheet row dropped."""
+    current = exports.current_deliveries(exports.export_files(spark, source_dir))
+    return exports.current_rows(exports.order_lines(spark, source_dir), current)
+
+
+def profile_columns(spark, source_dir):
+    return profile.profile_columns(raw_rows(spark, source_dir))
+
+
+def profile_columns_approx(spark, source_dir):
+    return profile.profile_columns_approx(raw_rows(spark, source_dir))
+
+
+def profile_types(spark, source_dir):
+    return profile.profile_types(raw_rows(spark, source_dir))
+
+
+def profile_duplicates(spark, source_dir):
+    return profile.profile_duplicates(raw_rows(spark, source_dir))
+
+
+def profile_key_repetition(spark, source_dir):
+    return profile.profile_key_repetition(raw_rows(spark, source_dir))
+
+
+def profile_dependencies(spark, source_dir):
+    return profile.profile_dependencies(raw_rows(spark, source_dir))
+
+
+def profile_order_consistency(spark, source_dir):
+    return profile.profile_order_consistency(raw_rows(spark, source_dir))
+
+
+def profile_dates(spark, source_dir):
+    return profile.profile_dates(raw_rows(spark, source_dir))
+
+
+def profile_numeric(spark, source_dir):
+    return profile.profile_numeric(raw_rows(spark, source_dir))
+
+
+def profile_rules(spark, source_dir):
+    return profile.profile_rules(raw_rows(spark, source_dir))
+
+
+def profile_whitespace(spark, source_dir):
+    return profile.profile_whitespace(raw_rows(spark, source_dir))
+
+
+def profile_domains(spark, source_dir):
+    return profile.profile_domains(raw_rows(spark, source_dir))
+
+
+def profile_head_tail(spark, source_dir):
+    return profile.profile_head_tail(raw_rows(spark, source_dir))
+
+
+def profile_report(spark, source_dir):
+    """Profile the raw source and write the report to the shared workspace.
+
+    It runs on the raw tables only, so it can (and should) run before a load.
+    """
+    report = profile.profile_report(raw_rows(spark, source_dir))
+    store = store_for(spark, source_dir)
+    path = f"{store.root}/profiles/{store.new_version()}"
+    report.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
