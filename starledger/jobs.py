@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators import acceptance as acc
-from starledger.operators import cleaning, profile
-from starledger.plans import kpis, lookups, reports, views
+from starledger.operators import cleaning, profile, quality, reconcile
+from starledger.plans import kpis, lookups, reports, rewrites, views
 from starledger.plans.load import published, published_warehouse, store_for
 from starledger.sources import exports
 
@@ -356,3 +356,35 @@ def profile_report(spark, source_dir):
     path = f"{store.root}/profiles/{store.new_version()}"
     report.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+# -- checks on the published warehouse -----------------------------------------
+
+def validation_report(spark, source_dir):
+    result = published(spark, source_dir)
+    return quality.validation_report(result.warehouse, result.accepted)
+
+
+def reconcile_groups(spark, source_dir):
+    result = published(spark, source_dir)
+    return reconcile.reconcile_groups(result.accepted, result.warehouse)
+
+
+def reconcile_rows(spark, source_dir):
+    result = published(spark, source_dir)
+    return reconcile.reconcile_rows(result.accepted, result.warehouse)
+
+
+def reconciliation_report(spark, source_dir):
+    result = published(spark, source_dir)
+    return reconcile.reconciliation_report(result.accepted, result.warehouse)
+
+
+def check_view_grain(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return reconcile.check_view_grain(wh, {n: f(wh) for n, f in views.VIEWS.items()})
+
+
+def compare_results(spark, source_dir):
+    """The four hand-written rewrites, each compared with its original form."""
+    return rewrites.compare_rewrites(_wh(spark, source_dir))

@@ -75,7 +75,8 @@ class WarehouseStore:
     # -- reading ----------------------------------------------------------
     def commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(COMMIT).json(f"{self.root}/_commits")
+            return (self.spark.read.schema(COMMIT).option("recursiveFileLookup", "true")
+                    .json(f"{self.root}/_commits"))
         except AnalysisException:
             return None
 
