@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from starledger.operators import acceptance as acc
 from starledger.operators import cleaning, profile, quality, reconcile
-from starledger.plans import kpis, lookups, reports, rewrites, views
+from starledger.plans import incremental, kpis, lookups, reports, rewrites, views
 from starledger.plans.load import published, published_warehouse, store_for
-from starledger.sources import exports
+from starledger.sources import exports, fingerprints, layout
 
 
 def _wh(spark: SparkSession, source_dir: str):
@@ -388,3 +388,24 @@ def check_view_grain(spark, source_dir):
 def compare_results(spark, source_dir):
     """The four hand-written rewrites, each compared with its original form."""
     return rewrites.compare_rewrites(_wh(spark, source_dir))
+
+
+# -- layout, manifests and incremental merges ----------------------------------
+
+def cluster_fact(spark, source_dir):
+    """The published fact rewritten in its read-optimised layout, read back."""
+    wh = _wh(spark, source_dir)
+    store = store_for(spark, source_dir)
+    return layout.cluster_fact(wh, f"{store.root}/clustered/{store.new_version()}")
+
+
+def source_fingerprints(spark, source_dir):
+    """Manifest of every delivery (its digest) and every storage file behind the source."""
+    return fingerprints.source_fingerprints(spark, source_dir)
+
+
+def merge_new_deliveries(spark, source_dir, cutoff: str = "2022-01-01 00:00:00"):
+    """Warehouse loaded up to the cutoff, then brought up to date by merges."""
+    store = store_for(spark, source_dir)
+    root = f"{store.root}/merges/{store.new_version()}"
+    return incremental.merge_new_deliveries(spark, source_dir, root, cutoff)

@@ -41,6 +41,7 @@ ACCEPTANCE = "export_acceptance"
 REJECTED = "rejected_lines"
 STAGED = "staged_rows"
 MANIFEST = "source_manifest"
+AUDIT_SCHEMA = "check_name string, expected string, actual string, status string"
 
 
 @dataclass
@@ -106,16 +107,26 @@ def stage(spark: SparkSession, files: DataFrame, lines: DataFrame, store: Wareho
 
 
 def check_accepted(accepted: DataFrame) -> None:
-    """Raise LoadError on conflicts that make the accepted rows unloadable."""
-    shared = model.row_id_conflicts(accepted).limit(5).collect()
-    if shared:
-        raise LoadError("row id in two accepted deliveries: "
-                        + ", ".join(str(r["source_row_id"]) for r in shared))
-    model.assert_no_conflicts(accepted, ["customer_id"], ["customer_name", "segment"],
-                              "customer with two names or segments")
-    model.assert_no_conflicts(accepted, ["product_id", "product_name"],
-                              ["category", "sub_category"],
-                              "product member with two categories or sub-categories")
+    """Raise LoadError on conflicts that make the accepted rows unloadable.
+
+    The three conflict searches run as one job: their first offenders are
+    unioned under a label and collected together.
+    """
+    def first(df: DataFrame, label: str, key: list[str]) -> DataFrame:
+        return df.limit(5).select(F.lit(label).alias("problem"),
+                                  F.concat_ws(" / ", *[F.col(k).cast("string") for k in key]).alias("key"))
+
+    found = (
+        first(model.row_id_conflicts(accepted), "row id in two accepted deliveries", ["source_row_id"])
+        .unionByName(first(model.attribute_conflicts(accepted, ["customer_id"], ["customer_name", "segment"]),
+                           "customer with two names or segments", ["customer_id"]))
+        .unionByName(first(model.attribute_conflicts(accepted, ["product_id", "product_name"],
+                                                     ["category", "sub_category"]),
+                           "product member with two categories or sub-categories",
+                           ["product_id", "product_name"]))
+    ).collect()
+    if found:
+        raise LoadError("; ".join(f"{r['problem']}: {r['key']}" for r in found))
 
 
 def build_tables(accepted: DataFrame, store: WarehouseStore, version: str) -> Warehouse:
@@ -153,14 +164,21 @@ def publish_load(spark: SparkSession, files: DataFrame, lines: DataFrame, store:
     check_accepted(accepted)
 
     wh = build_tables(accepted, store, version)
-    broken = (constraint_violations(wh)
-              .filter((F.col("violations") > 0) & ~F.col("rule").isin(*WARNING_RULES))
-              .collect())
+    # Constraints and the audit are computed in one job over the written files.
+    violations = (constraint_violations(wh)
+                  .filter((F.col("violations") > 0) & ~F.col("rule").isin(*WARNING_RULES))
+                  .select(F.lit("constraint").alias("kind"), F.col("rule").alias("check_name"),
+                          F.col("violations").cast("string").alias("expected"),
+                          F.lit(None).cast("string").alias("actual"), F.lit("FAIL").alias("status")))
+    audit_rows = post_load_audit(wh, accepted).select(F.lit("audit").alias("kind"), "*")
+    checked = violations.unionByName(audit_rows).collect()
+    broken = [r for r in checked if r["kind"] == "constraint"]
     if broken:
         raise LoadError("constraint violations: "
-                        + ", ".join(f"{r['rule']}={r['violations']}" for r in broken))
-    audit = store.write(version, "post_load_audit", post_load_audit(wh, accepted))
-    failed = audit.filter(F.col("status") != "PASS").collect()
+                        + ", ".join(f"{r['check_name']}={r['expected']}" for r in broken))
+    audit = store.write(version, "post_load_audit", spark.createDataFrame(
+        [tuple(r)[1:] for r in checked if r["kind"] == "audit"], AUDIT_SCHEMA))
+    failed = [r for r in checked if r["kind"] == "audit" and r["status"] != "PASS"]
     if failed:
         raise LoadError("post-load audit failed: " + ", ".join(r["check_name"] for r in failed))
     if manifest:
@@ -173,13 +191,13 @@ def publish_load(spark: SparkSession, files: DataFrame, lines: DataFrame, store:
     return LoadResult(version, wh, staged, acceptance, rejected, audit, fingerprint)
 
 
-def load_warehouse(spark: SparkSession, source_dir: str,
-                   store: WarehouseStore | None = None) -> LoadResult:
+def load_warehouse(spark: SparkSession, source_dir: str, store: WarehouseStore | None = None,
+                   fingerprint: str | None = None) -> LoadResult:
     """Run the full load of ``source_dir`` and publish it; raise LoadError on failure."""
     store = store or store_for(spark, source_dir)
     return publish_load(
         spark, exports.export_files(spark, source_dir), exports.order_lines(spark, source_dir),
-        store, source_fingerprint(spark, source_dir),
+        store, fingerprint or source_fingerprint(spark, source_dir),
         manifest=lambda: source_fingerprints(spark, source_dir))
 
 
@@ -212,7 +230,10 @@ def published(spark: SparkSession, source_dir: str) -> LoadResult:
     store = store_for(spark, source_dir)
     fingerprint = source_fingerprint(spark, source_dir)
     head = store.latest(fingerprint)
-    result = open_version(store, head) if head is not None else load_warehouse(spark, source_dir, store)
+    if head is not None:
+        result = open_version(store, head)
+    else:
+        result = load_warehouse(spark, source_dir, store, fingerprint)
     _PUBLISHED[key] = result
     return result
 

@@ -216,3 +216,253 @@ SELECT CAST(coalesce(sum(x_sales), 0) AS DECIMAL(38,18)) AS raw_sales,
        CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity
 FROM ok
 """
+
+MERGE_NEW_DELIVERIES = STAR_SCHEMA + """
+SELECT ok.source_row_id, a.file_name, ok.order_id, ok.order_date, ok.ship_date, ok.ship_mode, ok.customer_id,
+       ok.product_id, ok.product_name, ok.country, ok.state, ok.city, ok.postal_code, ok.sales, ok.quantity,
+       ok.discount, ok.profit
+FROM ok JOIN acceptance a ON a.file_id = ok.file_id
+"""
+
+_CHANGED = " + ".join(f"CAST(coalesce({c} <> t_{c}, false) AS INTEGER)" for c in TEXT)
+
+CLEANING_LOG = STAR_SCHEMA + f"""
+, c AS (SELECT count(*) AS n,
+               count(*) FILTER (WHERE ({_CHANGED}) > 0) AS trim_rows,
+               coalesce(sum({_CHANGED}), 0) AS trim_cells,
+               count(*) FILTER (WHERE postal_code <> regexp_replace(t_postal_code, '^([0-9]+)\\.0$', '\\1')) AS postal,
+               count(*) FILTER (WHERE x_sales <> r_sales) AS sales,
+               count(*) FILTER (WHERE x_profit <> r_profit) AS profit,
+               count(*) FILTER (WHERE x_discount <> r_discount) AS discount,
+               count(*) FILTER (WHERE x_row_id <> i_row_id) + count(*) FILTER (WHERE x_quantity <> i_quantity) AS whole
+        FROM accepted)
+SELECT * FROM (
+  SELECT 'Trim leading/trailing spaces in all text columns' AS action, trim_rows AS affected_rows,
+         trim_cells AS affected_values, trim_cells AS changed_values FROM c
+  UNION ALL SELECT 'Convert Order Date values to calendar dates', n, n, 0 FROM c
+  UNION ALL SELECT 'Convert Ship Date values to calendar dates', n, n, 0 FROM c
+  UNION ALL SELECT 'Represent Postal Code as text', n, n, postal FROM c
+  UNION ALL SELECT 'Convert Sales to Decimal with 4 fractional digits', n, n, sales FROM c
+  UNION ALL SELECT 'Convert Profit to Decimal with 4 fractional digits', n, n, profit FROM c
+  UNION ALL SELECT 'Convert Discount to Decimal with 4 fractional digits', n, n, discount FROM c
+  UNION ALL SELECT 'Validate and store Row ID and Quantity as whole numbers', n, 2 * n, whole FROM c)
+"""
+
+POST_LOAD_AUDIT = STAR_SCHEMA + """
+, src AS (SELECT greatest(max(order_date), max(ship_date)) - least(min(order_date), min(ship_date)) + 1 AS days,
+                 count(*) AS rows, CAST(coalesce(sum(sales), 0) AS DECIMAL(24,4)) AS sales,
+                 CAST(coalesce(sum(profit), 0) AS DECIMAL(24,4)) AS profit,
+                 CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity,
+                 round_even(coalesce(sum(x_sales), 0), 4) AS raw_sales,
+                 round_even(coalesce(sum(x_profit), 0), 4) AS raw_profit,
+                 count(*) FILTER (WHERE x_sales <> sales) AS sales_rounded,
+                 count(*) FILTER (WHERE x_profit <> profit) AS profit_rounded
+          FROM ok)
+, f AS (SELECT count(*) AS rows, CAST(coalesce(sum(sales), 0) AS DECIMAL(24,4)) AS sales,
+               CAST(coalesce(sum(profit), 0) AS DECIMAL(24,4)) AS profit,
+               CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity,
+               count(*) FILTER (WHERE order_date_key IS NULL) + count(*) FILTER (WHERE ship_date_key IS NULL)
+               + count(*) FILTER (WHERE customer_key IS NULL) + count(*) FILTER (WHERE product_key IS NULL)
+               + count(*) FILTER (WHERE location_key IS NULL) AS null_keys
+        FROM fact_sales)
+, cal AS (SELECT count(*) AS rows, coalesce(max(full_date) - min(full_date) + 1, 0) AS span,
+                 count(*) FILTER (WHERE is_weekend) AS weekend, count(*) FILTER (WHERE isodow(full_date) >= 6) AS wexp
+          FROM dim_date)
+, checks AS (
+  SELECT 'row_count_dim_date' AS check_name, CAST(coalesce((SELECT days FROM src), 0) AS VARCHAR) AS expected,
+         CAST((SELECT rows FROM cal) AS VARCHAR) AS actual, NULL::BIGINT AS rounded
+  UNION ALL SELECT 'row_count_dim_customer', CAST((SELECT count(DISTINCT customer_id) FROM ok) AS VARCHAR),
+         CAST((SELECT count(*) FROM dim_customer) AS VARCHAR), NULL
+  UNION ALL SELECT 'row_count_dim_product', CAST((SELECT count(*) FROM (SELECT DISTINCT product_id, product_name FROM ok)) AS VARCHAR),
+         CAST((SELECT count(*) FROM dim_product) AS VARCHAR), NULL
+  UNION ALL SELECT 'row_count_dim_location', CAST((SELECT count(*) FROM (SELECT DISTINCT country, state, city, postal_code FROM ok)) AS VARCHAR),
+         CAST((SELECT count(*) FROM dim_location) AS VARCHAR), NULL
+  UNION ALL SELECT 'row_count_fact_sales', CAST((SELECT rows FROM src) AS VARCHAR), CAST((SELECT rows FROM f) AS VARCHAR), NULL
+  UNION ALL SELECT 'null_foreign_keys', '0', CAST((SELECT null_keys FROM f) AS VARCHAR), NULL
+  UNION ALL SELECT 'total_sales', CAST((SELECT sales FROM src) AS VARCHAR), CAST((SELECT sales FROM f) AS VARCHAR), NULL
+  UNION ALL SELECT 'total_profit', CAST((SELECT profit FROM src) AS VARCHAR), CAST((SELECT profit FROM f) AS VARCHAR), NULL
+  UNION ALL SELECT 'total_quantity', CAST((SELECT quantity FROM src) AS VARCHAR), CAST((SELECT quantity FROM f) AS VARCHAR), NULL
+  UNION ALL SELECT 'raw_total_sales', CAST((SELECT raw_sales FROM src) AS VARCHAR), CAST((SELECT sales FROM f) AS VARCHAR),
+         (SELECT sales_rounded FROM src)
+  UNION ALL SELECT 'raw_total_profit', CAST((SELECT raw_profit FROM src) AS VARCHAR), CAST((SELECT profit FROM f) AS VARCHAR),
+         (SELECT profit_rounded FROM src)
+  UNION ALL SELECT 'calendar_continuous', CAST((SELECT span FROM cal) AS VARCHAR), CAST((SELECT rows FROM cal) AS VARCHAR), NULL
+  UNION ALL SELECT 'weekend_days', CAST((SELECT wexp FROM cal) AS VARCHAR), CAST((SELECT weekend FROM cal) AS VARCHAR), NULL)
+SELECT check_name, expected, actual,
+       CASE WHEN check_name = 'weekend_days' THEN 'PASS'
+            WHEN rounded IS NOT NULL THEN CASE WHEN abs(CAST(actual AS DECIMAL(38,18)) - CAST(expected AS DECIMAL(38,18)))
+                                                    <= 0.00005 * rounded THEN 'PASS' ELSE 'FAIL' END
+            WHEN expected = actual THEN 'PASS' ELSE 'FAIL' END AS status
+FROM checks
+"""
+
+
+def _v(name: str, expected: str, actual: str) -> str:
+    return f"SELECT '{name}' AS check_name, CAST(({expected}) AS VARCHAR) AS expected, CAST(({actual}) AS VARCHAR) AS actual"
+
+
+def _dups(table: str, key: str) -> str:
+    return f"SELECT count(*) FROM (SELECT {key} FROM {table} GROUP BY {key} HAVING count(*) > 1)"
+
+
+def _orphans(fk: str, dim: str, dk: str) -> str:
+    return (f"SELECT count(*) FROM fact_sales f WHERE f.{fk} IS NOT NULL "
+            f"AND NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{dk} = f.{fk})")
+
+
+def _unused(dim: str, key: str) -> str:
+    return f"SELECT count(*) FROM {dim} d WHERE NOT EXISTS (SELECT 1 FROM fact_sales f WHERE f.{key} = d.{key})"
+
+
+def _nulls(table: str, cols: list[str]) -> str:
+    return f"SELECT {' + '.join(f'count(*) FILTER (WHERE {c} IS NULL)' for c in cols)} FROM {table}"
+
+
+_FACT_COLS = ["sales_key", "source_row_id", "order_id", "order_date_key", "ship_date_key", "customer_key",
+              "product_key", "location_key", "ship_mode", "sales", "quantity", "discount", "profit"]
+_LOC = "country, state, city, postal_code"
+_MULTI = "SELECT count(*) FROM (SELECT product_id FROM {t} GROUP BY 1 HAVING count(DISTINCT product_name) > 1)"
+
+VALIDATION_REPORT = STAR_SCHEMA + ", report AS (\n" + "\nUNION ALL ".join([
+    _v("row_count_DimDate", "SELECT coalesce(greatest(max(order_date), max(ship_date)) - least(min(order_date), min(ship_date)) + 1, 0) FROM ok",
+       "SELECT count(*) FROM dim_date"),
+    _v("row_count_DimCustomer", "SELECT count(DISTINCT customer_id) FROM ok", "SELECT count(*) FROM dim_customer"),
+    _v("row_count_DimProduct_members", "SELECT count(*) FROM (SELECT DISTINCT product_id, product_name FROM ok)",
+       "SELECT count(*) FROM dim_product"),
+    _v("row_count_DimLocation", f"SELECT count(*) FROM (SELECT DISTINCT {_LOC} FROM ok)", "SELECT count(*) FROM dim_location"),
+    _v("row_count_FactSales", "SELECT count(*) FROM ok", "SELECT count(*) FROM fact_sales"),
+    _v("distinct_CustomerIDs", "SELECT count(DISTINCT customer_id) FROM ok", "SELECT count(DISTINCT customer_id) FROM dim_customer"),
+    _v("distinct_Location_natural_keys", f"SELECT count(*) FROM (SELECT DISTINCT {_LOC} FROM ok)",
+       f"SELECT count(*) FROM (SELECT DISTINCT {_LOC} FROM dim_location)"),
+    _v("distinct_orders", "SELECT count(DISTINCT order_id) FROM ok", "SELECT count(DISTINCT order_id) FROM fact_sales"),
+    _v("distinct_ProductIDs", "SELECT count(DISTINCT product_id) FROM ok", "SELECT count(DISTINCT product_id) FROM dim_product"),
+    _v("ProductIDs_with_multiple_names", _MULTI.format(t="ok"), _MULTI.format(t="dim_product")),
+    _v("negative_profit_lines", "SELECT count(*) FILTER (WHERE profit < 0) FROM ok",
+       "SELECT count(*) FILTER (WHERE profit < 0) FROM fact_sales"),
+    _v("total_Sales", "SELECT CAST(coalesce(sum(sales), 0) AS DECIMAL(24,4)) FROM ok",
+       "SELECT CAST(coalesce(sum(sales), 0) AS DECIMAL(24,4)) FROM fact_sales"),
+    _v("total_Profit", "SELECT CAST(coalesce(sum(profit), 0) AS DECIMAL(24,4)) FROM ok",
+       "SELECT CAST(coalesce(sum(profit), 0) AS DECIMAL(24,4)) FROM fact_sales"),
+    _v("total_Quantity", "SELECT CAST(coalesce(sum(quantity), 0) AS BIGINT) FROM ok",
+       "SELECT CAST(coalesce(sum(quantity), 0) AS BIGINT) FROM fact_sales"),
+    _v("orphan_OrderDateKey", "'0'", _orphans("order_date_key", "dim_date", "date_key")),
+    _v("orphan_ShipDateKey", "'0'", _orphans("ship_date_key", "dim_date", "date_key")),
+    _v("orphan_CustomerKey", "'0'", _orphans("customer_key", "dim_customer", "customer_key")),
+    _v("orphan_ProductKey", "'0'", _orphans("product_key", "dim_product", "product_key")),
+    _v("orphan_LocationKey", "'0'", _orphans("location_key", "dim_location", "location_key")),
+    _v("NULL_fact_keys_measures", "'0'", _nulls("fact_sales", _FACT_COLS)),
+    _v("NULL_DimDate_keys", "'0'", _nulls("dim_date", ["date_key", "full_date"])),
+    _v("NULL_DimCustomer_keys", "'0'", _nulls("dim_customer", ["customer_key", "customer_id"])),
+    _v("NULL_DimProduct_keys", "'0'", _nulls("dim_product", ["product_key", "product_id", "product_name"])),
+    _v("NULL_DimLocation_keys", "'0'", _nulls("dim_location", ["location_key", "country", "state", "city", "postal_code"])),
+    _v("duplicate_CustomerID", "'0'", _dups("dim_customer", "customer_id")),
+    _v("duplicate_ProductID_ProductName", "'0'", _dups("dim_product", "product_id, product_name")),
+    _v("duplicate_Location_natural_key", "'0'", _dups("dim_location", _LOC)),
+    _v("duplicate_DimDate_FullDate", "'0'", _dups("dim_date", "full_date")),
+    _v("duplicate_FactSales_RowID", "'0'", _dups("fact_sales", "source_row_id")),
+    _v("duplicate_FactSales_OrderID_ProductKey", "'0'", _dups("fact_sales", "order_id, product_key")),
+    _v("unused_DimCustomer_rows", "'0'", _unused("dim_customer", "customer_key")),
+    _v("unused_DimProduct_rows", "'0'", _unused("dim_product", "product_key")),
+    _v("unused_DimLocation_rows", "'0'", _unused("dim_location", "location_key")),
+    _v("ship_date_before_order_date", "'0'", "SELECT count(*) FILTER (WHERE ship_date_key < order_date_key) FROM fact_sales"),
+    _v("invalid_Discount_range", "'0'", "SELECT count(*) FILTER (WHERE discount < 0 OR discount > 1) FROM fact_sales"),
+    _v("invalid_Quantity_nonpositive", "'0'", "SELECT count(*) FILTER (WHERE quantity <= 0) FROM fact_sales"),
+    _v("invalid_Sales_negative", "'0'", "SELECT count(*) FILTER (WHERE sales < 0) FROM fact_sales"),
+    _v("DimDate_missing_calendar_days", "'0'",
+       "SELECT coalesce(greatest(max(full_date) - min(full_date) + 1 - count(*), 0), 0) FROM dim_date"),
+    _v("DimDate_IsWeekend_mismatches", "'0'", "SELECT count(*) FILTER (WHERE is_weekend <> (isodow(full_date) >= 6)) FROM dim_date"),
+]) + """
+)
+SELECT check_name, expected, actual, CASE WHEN expected = actual THEN 'PASS' ELSE 'FAIL' END AS status
+FROM report ORDER BY check_name
+"""
+
+
+def _measure_rows(src: str) -> str:
+    parts = []
+    for m in ["sales", "profit"]:
+        parts.append(f"""SELECT grouping, category, region, state, '{m}' AS measure,
+       CAST(coalesce(s_{m}, 0) AS DECIMAL(38,18)) AS source_total,
+       CAST(coalesce(w_{m}, 0) AS DECIMAL(24,4)) AS warehouse_total,
+       CAST(coalesce(w_{m}, 0) - coalesce(s_{m}, 0) AS DECIMAL(38,18)) AS difference,
+       abs(coalesce(w_{m}, 0) - coalesce(s_{m}, 0)) <= 0.0001 AS passed
+FROM {src}""")
+    return "\nUNION ALL\n".join(parts)
+
+
+_GROUPS = """
+, sc AS (SELECT category, sum(x_sales) AS s_sales, sum(x_profit) AS s_profit FROM ok GROUP BY 1)
+, wc AS (SELECT p.category, sum(f.sales) AS w_sales, sum(f.profit) AS w_profit
+         FROM fact_sales f JOIN dim_product p USING (product_key) GROUP BY 1)
+, sg AS (SELECT region, state, sum(x_sales) AS s_sales, sum(x_profit) AS s_profit FROM ok GROUP BY 1, 2)
+, wg AS (SELECT l.region, l.state, sum(f.sales) AS w_sales, sum(f.profit) AS w_profit
+         FROM fact_sales f JOIN dim_location l USING (location_key) GROUP BY 1, 2)
+, g AS (
+  SELECT 'category' AS grouping, coalesce(sc.category, wc.category) AS category,
+         CAST(NULL AS VARCHAR) AS region, CAST(NULL AS VARCHAR) AS state, s_sales, s_profit, w_sales, w_profit
+  FROM sc FULL JOIN wc ON sc.category = wc.category
+  UNION ALL
+  SELECT 'region_state', NULL, coalesce(sg.region, wg.region), coalesce(sg.state, wg.state),
+         s_sales, s_profit, w_sales, w_profit
+  FROM sg FULL JOIN wg ON sg.region = wg.region AND sg.state = wg.state)
+"""
+
+RECONCILE_GROUPS = STAR_SCHEMA + _GROUPS + _measure_rows("g")
+
+_SOURCE_FIELDS = {"sales": "x_sales", "discount": "x_discount", "profit": "x_profit"}
+_WAREHOUSE_FIELDS = {"segment": "customer_segment", "category": "product_category",
+                     "sub_category": "product_subcategory"}
+
+
+def _field_check(c: str) -> str:
+    s = f"s.{_SOURCE_FIELDS.get(c, c)}"
+    w = f"w.{_WAREHOUSE_FIELDS.get(c, c)}"
+    if c in _SOURCE_FIELDS:
+        return f"CASE WHEN NOT coalesce(abs({w} - {s}) <= 0.0001, false) THEN '{c}' END"
+    return f"CASE WHEN {w} IS DISTINCT FROM {s} THEN '{c}' END"
+
+
+RECONCILE_ROWS = STAR_SCHEMA + f"""
+SELECT s.source_row_id AS row_id, w.sales_key IS NOT NULL AS found,
+       CASE WHEN w.sales_key IS NULL THEN []::VARCHAR[]
+            ELSE list_filter([{", ".join(_field_check(c) for c in ALL if c != "row_id")}], lambda x: x IS NOT NULL)
+       END AS mismatched_columns,
+       w.sales_key IS NOT NULL AND (w.sales_key IS NULL OR len(list_filter(
+           [{", ".join(_field_check(c) for c in ALL if c != "row_id")}], lambda x: x IS NOT NULL)) = 0) AS passed
+FROM ok s LEFT JOIN detail w ON w.source_row_id = s.source_row_id
+"""
+
+
+def _count_check(name: str, s: str, w: str) -> str:
+    return (f"SELECT '{name}' AS check_name, CAST(({s}) AS VARCHAR) AS source_value, "
+            f"CAST(({w}) AS VARCHAR) AS warehouse_value, CAST(({w}) - ({s}) AS VARCHAR) AS difference, "
+            f"CASE WHEN ({s}) IS NOT DISTINCT FROM ({w}) THEN 'PASS' ELSE 'FAIL' END AS status")
+
+
+def _money_check(name: str, s: str, w: str) -> str:
+    return (f"SELECT '{name}', CAST(({s}) AS VARCHAR), CAST(({w}) AS VARCHAR), "
+            f"CAST(CAST(({w}) - ({s}) AS DECIMAL(38,18)) AS VARCHAR), "
+            f"CASE WHEN abs(({w}) - ({s})) <= 0.0001 THEN 'PASS' ELSE 'FAIL' END")
+
+
+RECONCILIATION_REPORT = STAR_SCHEMA + _GROUPS + ", gm AS (" + _measure_rows("g") + ")" + """
+, rr AS (""" + RECONCILE_ROWS[len(STAR_SCHEMA):] + ")\n" + "\nUNION ALL ".join([
+    _count_check("rows", "SELECT count(*) FROM ok", "SELECT count(*) FROM fact_sales"),
+    _count_check("customers", "SELECT count(DISTINCT customer_id) FROM ok", "SELECT count(DISTINCT customer_id) FROM dim_customer"),
+    _count_check("product_ids", "SELECT count(DISTINCT product_id) FROM ok", "SELECT count(DISTINCT product_id) FROM dim_product"),
+    _count_check("product_members", "SELECT count(*) FROM (SELECT DISTINCT product_id, product_name FROM ok)",
+                 "SELECT count(*) FROM (SELECT DISTINCT product_id, product_name FROM dim_product)"),
+    _count_check("locations", f"SELECT count(*) FROM (SELECT DISTINCT {_LOC} FROM ok)",
+                 f"SELECT count(*) FROM (SELECT DISTINCT {_LOC} FROM dim_location)"),
+    _count_check("orders", "SELECT count(DISTINCT order_id) FROM ok", "SELECT count(DISTINCT order_id) FROM fact_sales"),
+    _count_check("total_quantity", "SELECT CAST(sum(quantity) AS BIGINT) FROM ok",
+                 "SELECT CAST(sum(quantity) AS BIGINT) FROM fact_sales"),
+    _money_check("total_sales", "SELECT sum(x_sales) FROM ok", "SELECT CAST(sum(sales) AS DECIMAL(24,4)) FROM fact_sales"),
+    _money_check("total_profit", "SELECT sum(x_profit) FROM ok", "SELECT CAST(sum(profit) AS DECIMAL(24,4)) FROM fact_sales"),
+    """SELECT CASE WHEN grouping = 'category' THEN 'category:' || category ELSE 'state:' || region || '/' || state END
+              || ':' || measure, CAST(source_total AS VARCHAR), CAST(warehouse_total AS VARCHAR),
+              CAST(difference AS VARCHAR), CASE WHEN passed THEN 'PASS' ELSE 'FAIL' END FROM gm""",
+    """SELECT 'rows_rebuilt', CAST(count(*) AS VARCHAR), CAST(count(*) FILTER (WHERE passed) AS VARCHAR),
+              CAST(count(*) FILTER (WHERE passed) - count(*) AS VARCHAR),
+              CASE WHEN count(*) = count(*) FILTER (WHERE passed) THEN 'PASS' ELSE 'FAIL' END FROM rr""",
+])

@@ -53,12 +53,16 @@ def current_rows(lines: DataFrame, current: DataFrame) -> DataFrame:
     """Sheet rows of current deliveries, raw, with repeated copies dropped.
 
     Rows equal in (file_id, sheet_row) are copies of one sheet row, so one of
-    each is kept.  The delivery list is joined as a semi-join; adaptive
-    execution broadcasts it when it is small.
+    each is kept.  Only the two narrow key columns are grouped to find the
+    repeated keys; the wide rows are de-duplicated only where a key repeats,
+    and the (usually empty) list of repeated keys is joined as adaptive
+    execution sees fit, broadcast when it is small.  The delivery list is
+    joined as a semi-join in the same way.
     """
     keep = current.select("file_id")
-    return (
-        lines.select(*ORIGIN, *COLUMNS)
-        .join(keep, "file_id", "left_semi")
-        .dropDuplicates(ORIGIN)
-    )
+    rows = lines.select(*ORIGIN, *COLUMNS).join(keep, "file_id", "left_semi")
+    repeated = (rows.groupBy(*ORIGIN).agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1).select(*ORIGIN))
+    single = rows.join(repeated, ORIGIN, "left_anti")
+    copies = rows.join(repeated, ORIGIN, "left_semi").dropDuplicates(ORIGIN)
+    return single.unionByName(copies)
