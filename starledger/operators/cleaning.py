@@ -105,6 +105,22 @@ def stage_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+# Actions of the cleaning log with their free-text details, in log order.
+CLEANING_ACTIONS = [
+    ("Trim leading/trailing spaces in all text columns",
+     "Outer whitespace removed from the 13 text columns; inner text and case kept"),
+    ("Convert Order Date values to calendar dates", "Order Date parsed as a calendar day; any time of day dropped"),
+    ("Convert Ship Date values to calendar dates", "Ship Date parsed as a calendar day; any time of day dropped"),
+    ("Represent Postal Code as text",
+     "Postal Code trimmed and a trailing '.0' removed after digits; leading zeros kept"),
+    ("Convert Sales to Decimal with 4 fractional digits", "Sales rounded half to even to 4 decimal places"),
+    ("Convert Profit to Decimal with 4 fractional digits", "Profit rounded half to even to 4 decimal places"),
+    ("Convert Discount to Decimal with 4 fractional digits", "Discount rounded half to even to 4 decimal places"),
+    ("Validate and store Row ID and Quantity as whole numbers",
+     "Row ID and Quantity truncated toward zero to whole numbers"),
+]
+
+
 def cleaning_log(accepted: DataFrame) -> DataFrame:
     """Eight entries saying what each conversion touched in the accepted rows.
 
@@ -126,25 +142,13 @@ def cleaning_log(accepted: DataFrame) -> DataFrame:
          + F.count_if(F.col("quantity_exact") != F.col("quantity"))).alias("whole"),
     )
     n = F.col("n")
-    entries = [
-        ("Trim leading/trailing spaces in all text columns", F.col("trim_rows"),
-         F.col("trim_cells"), F.col("trim_cells"),
-         "Outer whitespace removed from the 13 text columns; inner text and case kept"),
-        ("Convert Order Date values to calendar dates", n, n, F.lit(0),
-         "Order Date parsed as a calendar day; any time of day dropped"),
-        ("Convert Ship Date values to calendar dates", n, n, F.lit(0),
-         "Ship Date parsed as a calendar day; any time of day dropped"),
-        ("Represent Postal Code as text", n, n, F.col("postal"),
-         "Postal Code trimmed and a trailing '.0' removed after digits; leading zeros kept"),
-        ("Convert Sales to Decimal with 4 fractional digits", n, n, F.col("sales"),
-         "Sales rounded half to even to 4 decimal places"),
-        ("Convert Profit to Decimal with 4 fractional digits", n, n, F.col("profit"),
-         "Profit rounded half to even to 4 decimal places"),
-        ("Convert Discount to Decimal with 4 fractional digits", n, n, F.col("discount"),
-         "Discount rounded half to even to 4 decimal places"),
-        ("Validate and store Row ID and Quantity as whole numbers", n, n * 2, F.col("whole"),
-         "Row ID and Quantity truncated toward zero to whole numbers"),
+    counts = [
+        (F.col("trim_rows"), F.col("trim_cells"), F.col("trim_cells")),
+        (n, n, F.lit(0)), (n, n, F.lit(0)), (n, n, F.col("postal")),
+        (n, n, F.col("sales")), (n, n, F.col("profit")), (n, n, F.col("discount")),
+        (n, n * 2, F.col("whole")),
     ]
+    entries = [(a, r, v, c, d) for (a, d), (r, v, c) in zip(CLEANING_ACTIONS, counts)]
     structs = F.array(*[
         F.struct(
             F.lit(a).alias("action"), r.cast("bigint").alias("affected_rows"),
@@ -168,3 +172,39 @@ def control_totals(accepted: DataFrame) -> DataFrame:
         zero(F.sum("profit"), T.DecimalType(24, 4)).alias("profit"),
         zero(F.sum("quantity"), T.LongType()).alias("quantity"),
     )
+
+
+# -- the conversions one at a time, for use outside the load ------------------
+
+def trim_text(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Strip outer Unicode whitespace from ``cols``; inner text is untouched."""
+    return df.withColumns({c: strip_outer(F.col(c)) for c in cols})
+
+
+def parse_dates(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Calendar days from 'YYYY-MM-DD' (optionally with a time); NULL when unreadable."""
+    return df.withColumns({c: parse_day(strip_outer(F.col(c))) for c in cols})
+
+
+def normalize_postal(df: DataFrame, col: str = "postal_code") -> DataFrame:
+    """Trim; drop a final '.0' only after digits; keep leading zeros."""
+    return df.withColumn(col, clean_postal_code(F.col(col)))
+
+
+def to_decimal(df: DataFrame, cols: list[str], scale: int = 4, precision: int = 14) -> DataFrame:
+    """Exact decimals rounded half to even to ``scale`` places; NULL when not plain decimal text."""
+    target = T.DecimalType(precision, scale)
+    return df.withColumns({c: F.bround(parse_decimal(strip_outer(F.col(c))), scale).try_cast(target)
+                           for c in cols})
+
+
+def to_integer(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Whole numbers truncated toward zero; NULL when not plain decimal text."""
+    return df.withColumns({c: parse_decimal(strip_outer(F.col(c))).try_cast("bigint") for c in cols})
+
+
+def source_violations(rows: DataFrame) -> DataFrame:
+    """(file_id, sheet_row, row_id, rule) for every load rule a raw row breaks."""
+    from starledger.operators.acceptance import rejected_lines
+
+    return rejected_lines(stage_rows(rows)).distinct()

@@ -54,28 +54,30 @@ def row_id_conflicts(lines: DataFrame) -> DataFrame:
     )
 
 
-def dim_customer(lines: DataFrame) -> DataFrame:
-    """One row per customer id; key order is the binary order of the id."""
+def dim_customer(lines: DataFrame, rows: int | None = None) -> DataFrame:
+    """One row per customer id; key order is the binary order of the id.
+
+    ``rows`` (the line count, if known) bounds the dimension's size."""
     base = lines.groupBy("customer_id").agg(
         F.min("customer_name").alias("customer_name"), F.min("segment").alias("segment"))
-    return _conform(dense_index(base, ["customer_id"], "customer_key"), DIM_CUSTOMER)
+    return _conform(dense_index(base, ["customer_id"], "customer_key", total=rows), DIM_CUSTOMER)
 
 
-def dim_product(lines: DataFrame) -> DataFrame:
+def dim_product(lines: DataFrame, rows: int | None = None) -> DataFrame:
     """One row per product member: a product id with one trimmed name."""
     base = lines.groupBy("product_id", "product_name").agg(
         F.min("category").alias("category"), F.min("sub_category").alias("sub_category"))
-    return _conform(dense_index(base, ["product_id", "product_name"], "product_key"), DIM_PRODUCT)
+    return _conform(dense_index(base, ["product_id", "product_name"], "product_key", total=rows), DIM_PRODUCT)
 
 
 LOCATION_KEY = ["country", "state", "city", "postal_code"]
 
 
-def dim_location(lines: DataFrame) -> DataFrame:
+def dim_location(lines: DataFrame, rows: int | None = None) -> DataFrame:
     """One row per (country, state, city, postal code); region of its first row."""
     base = lines.groupBy(*LOCATION_KEY).agg(
         F.min_by("region", F.struct("file_id", "sheet_row")).alias("region"))
-    return _conform(dense_index(base, LOCATION_KEY, "location_key"), DIM_LOCATION)
+    return _conform(dense_index(base, LOCATION_KEY, "location_key", total=rows), DIM_LOCATION)
 
 
 def dim_date(lines: DataFrame) -> DataFrame:
@@ -109,7 +111,7 @@ def calendar_days(bounds: DataFrame) -> DataFrame:
 
 
 def fact_sales(lines: DataFrame, customers: DataFrame, products: DataFrame,
-               locations: DataFrame) -> DataFrame:
+               locations: DataFrame, rows: int | None = None) -> DataFrame:
     """The sales fact: one row per accepted line with five resolved keys.
 
     Dimension lookups are many-to-one left joins on unique natural keys, so
@@ -125,5 +127,22 @@ def fact_sales(lines: DataFrame, customers: DataFrame, products: DataFrame,
         .withColumn("order_date_key", date_key("order_date"))
         .withColumn("ship_date_key", date_key("ship_date"))
     )
-    numbered = dense_index(keyed, ["file_id", "sheet_row"], "sales_key")
+    numbered = dense_index(keyed, ["file_id", "sheet_row"], "sales_key", total=rows)
     return _conform(numbered, FACT_SALES)
+
+
+def lookup_keys(df: DataFrame, dim: DataFrame, on: list[str], key: str) -> DataFrame:
+    """Many-to-one left lookup of ``key`` from ``dim`` on ``on``, with its checks.
+
+    Raises LoadError when the dimension repeats a natural key (which would
+    multiply lines) or when a line finds no key.  Both checks are aggregates;
+    the join itself is left to adaptive execution.
+    """
+    repeated = dim.groupBy(*on).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").limit(1).count()
+    if repeated:
+        raise LoadError(f"dimension repeats natural keys on {on}")
+    out = df.join(dim.select(key, *on), on, "left")
+    missing = out.filter(F.col(key).isNull()).limit(1).count()
+    if missing:
+        raise LoadError(f"lines without a {key}")
+    return out

@@ -16,17 +16,28 @@ Spark's own ``repartitionByRange`` samples anew on every evaluation, so two
 branches of one plan may split differently; fixing the bounds first avoids it.
 Sort keys must be unique, so that positions and running sums are well
 defined; descending numeric keys are written with a leading ``-``.
+
+The bounds become a balanced tree of comparisons, which stays small up to
+``MAX_TREE_RANGES`` ranges.  Larger inputs take the sorted path instead: a
+global sort (Spark's range partitioning, balanced by its own sample), each
+row's position within its sorted partition, and the positions written once
+to the shared workspace, so that every later read sees the same split; the
+per-partition counts of the stored table give the offsets.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLE_PER_RANGE = 64
 MIN_ROWS_PER_RANGE = 200_000
+MAX_TREE_RANGES = 1024
+ROWS_PER_SORTED_PARTITION = 2_000_000
+_POSITION_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 _SEED = 20260110
 
 
@@ -44,7 +55,7 @@ def _range_count(df: DataFrame, total: int, ranges: int | None) -> int:
     if ranges:
         return max(1, ranges)
     most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(most, math.ceil(total / MIN_ROWS_PER_RANGE)))
+    return max(1, min(max(most, MAX_TREE_RANGES), math.ceil(total / MIN_ROWS_PER_RANGE)))
 
 
 def _bounds(keyed: DataFrame, names: list[str], total: int, ranges: int) -> list[tuple]:
@@ -83,33 +94,60 @@ def _range_of(names: list[str], types: list, bounds: list[tuple]) -> Column:
     return tree(0, len(bounds))
 
 
-def _prepare(df: DataFrame, order: list[str], ranges: int | None):
+def _sorted_ranges(keyed: DataFrame, names: list[str], parts: int, scratch: str | None) -> DataFrame:
+    """Rows with ``_range`` = their sorted partition, stored once so it stays fixed."""
+    from starledger.sources.store import workspace_root
+
+    spark = keyed.sparkSession
+    path = scratch or f"{workspace_root(spark)}/starledger/scratch/{uuid.uuid4().hex}"
+    mid = F.monotonically_increasing_id()
+    placed = (keyed.repartitionByRange(parts, *names).sortWithinPartitions(*names)
+              .withColumn("_range", F.shiftright(mid, _POSITION_BITS)))
+    placed.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _prepare(df: DataFrame, order: list[str], ranges: int | None, scratch: str | None = None,
+             sort: bool | None = None, total: int | None = None):
     sort_cols = _sort_columns(order)
     names = [n for n, _ in sort_cols]
     keyed = df.withColumns({n: c for n, c in sort_cols})
-    total = keyed.count()
+    total = keyed.count() if total is None else total
     n = _range_count(keyed, total, ranges)
+    if sort is None and n > MAX_TREE_RANGES and ranges is None:
+        # a bound that points at the sorted path is replaced by the true size
+        total = keyed.count()
+        n = _range_count(keyed, total, ranges)
+    if sort or (sort is None and n > MAX_TREE_RANGES):
+        parts = ranges or max(1, math.ceil(total / ROWS_PER_SORTED_PARTITION))
+        return _sorted_ranges(keyed, names, parts, scratch), names, parts
     bounds = _bounds(keyed, names, total, n)
     types = [keyed.schema[n].dataType for n in names]
     parted = keyed.withColumn("_range", _range_of(names, types, bounds))
     return parted, names, len(bounds) + 1
 
 
-def dense_index(df: DataFrame, order: list[str], name: str, ranges: int | None = None) -> DataFrame:
+def dense_index(df: DataFrame, order: list[str], name: str, ranges: int | None = None,
+                sort: bool | None = None, total: int | None = None) -> DataFrame:
     """Add ``name`` = 1..n following ``order``, which must be a unique key.
 
     Equivalent to ``row_number() over (order by ...)`` but distributed.
+    ``total``, when known, is an upper bound on the row count and saves
+    counting the input; it only sizes the ranges, so any bound is correct.
     """
-    return running_totals(df, order, {}, index=name, ranges=ranges)
+    return running_totals(df, order, {}, index=name, ranges=ranges, sort=sort, total=total)
 
 
 def running_totals(df: DataFrame, order: list[str], values: dict[str, str],
-                   index: str | None = None, ranges: int | None = None) -> DataFrame:
+                   index: str | None = None, ranges: int | None = None,
+                   sort: bool | None = None, total: int | None = None) -> DataFrame:
     """Add inclusive running sums over a global order, and optionally a row index.
 
-    ``values`` maps each output column to the column it accumulates.
+    ``values`` maps each output column to the column it accumulates.  ``sort``
+    forces (True) or forbids (False) the stored sorted path; by default it is
+    taken when the input needs more than ``MAX_TREE_RANGES`` ranges.
     """
-    parted, names, n = _prepare(df, order, ranges)
+    parted, names, n = _prepare(df, order, ranges, sort=sort, total=total)
     sizes = parted.groupBy("_range").agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.sum(src).alias(f"_t_{out}") for out, src in values.items()])

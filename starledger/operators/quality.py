@@ -353,3 +353,72 @@ def validation_report(wh: Warehouse, accepted: DataFrame) -> DataFrame:
         ]],
     ]).withColumnRenamed("value", "actual")
     return _status(expected.join(actual, "check_name")).orderBy("check_name")
+
+
+# Check groups of the validation report, by the prefix of their names.
+CHECK_GROUPS = {
+    "row_counts": ("row_count_",),
+    "distinct_counts": ("distinct_",),
+    "orphans": ("orphan_",),
+    "nulls": ("NULL_",),
+    "duplicates": ("duplicate_",),
+    "unused_members": ("unused_",),
+    "date_order": ("ship_date_before_order_date",),
+    "ranges": ("invalid_",),
+    "calendar": ("DimDate_",),
+    "known_findings": ("ProductIDs_with_multiple_names", "negative_profit_lines"),
+    "totals": ("total_",),
+}
+
+
+def checks(wh: Warehouse, accepted: DataFrame, group: str) -> DataFrame:
+    """One group of the validation report's checks (see CHECK_GROUPS)."""
+    prefixes = CHECK_GROUPS[group]
+    cond = F.lit(False)
+    for p in prefixes:
+        cond = cond | F.col("check_name").startswith(p)
+    return validation_report(wh, accepted).filter(cond)
+
+
+def check_row_counts(wh, accepted):
+    return checks(wh, accepted, "row_counts")
+
+
+def check_distinct_counts(wh, accepted):
+    return checks(wh, accepted, "distinct_counts")
+
+
+def check_orphans(wh, accepted):
+    return checks(wh, accepted, "orphans")
+
+
+def check_nulls(wh, accepted):
+    return checks(wh, accepted, "nulls")
+
+
+def check_duplicates(wh, accepted):
+    return checks(wh, accepted, "duplicates")
+
+
+def check_unused_members(wh, accepted):
+    return checks(wh, accepted, "unused_members")
+
+
+def check_date_order(wh, accepted):
+    return checks(wh, accepted, "date_order")
+
+
+def check_ranges(wh, accepted):
+    return checks(wh, accepted, "ranges")
+
+
+def check_calendar(wh, accepted):
+    return checks(wh, accepted, "calendar")
+
+
+def check_known_findings(wh, accepted):
+    return checks(wh, accepted, "known_findings")
+
+
+def check_totals(wh, accepted):
+    return checks(wh, accepted, "totals")

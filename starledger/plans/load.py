@@ -129,26 +129,21 @@ def check_accepted(accepted: DataFrame) -> None:
         raise LoadError("; ".join(f"{r['problem']}: {r['key']}" for r in found))
 
 
-def build_tables(accepted: DataFrame, store: WarehouseStore, version: str) -> Warehouse:
-    """Write the four dimensions and the fact of ``version``; return them read back."""
-    customers = store.write(version, "dim_customer", model.dim_customer(accepted), DIM_CUSTOMER)
-    products = store.write(version, "dim_product", model.dim_product(accepted), DIM_PRODUCT)
-    locations = store.write(version, "dim_location", model.dim_location(accepted), DIM_LOCATION)
+def build_tables(accepted: DataFrame, store: WarehouseStore, version: str,
+                 rows: int | None = None) -> Warehouse:
+    """Write the four dimensions and the fact of ``version``; return them read back.
+
+    ``rows`` is the number of accepted lines, which bounds every table's size.
+    """
+    customers = store.write(version, "dim_customer", model.dim_customer(accepted, rows), DIM_CUSTOMER)
+    products = store.write(version, "dim_product", model.dim_product(accepted, rows), DIM_PRODUCT)
+    locations = store.write(version, "dim_location", model.dim_location(accepted, rows), DIM_LOCATION)
     dates = store.write(version, "dim_date", model.dim_date(accepted), DIM_DATE)
     fact = store.write(version, "fact_sales",
-                       model.fact_sales(accepted, customers, products, locations), FACT_SALES)
+                       model.fact_sales(accepted, customers, products, locations, rows), FACT_SALES)
     return Warehouse(dates, customers, products, locations, fact)
 
 
-def _counts(wh: Warehouse) -> dict[str, int]:
-    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
-             for name, df in wh.tables().items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return {r["t"]: int(r["n"]) for r in union.collect()}
-
-
 def publish_load(spark: SparkSession, files: DataFrame, lines: DataFrame, store: WarehouseStore,
                  fingerprint: str, manifest=None) -> LoadResult:
     """Load raw export tables into a new version of ``store`` and commit it.
@@ -163,7 +158,8 @@ def publish_load(spark: SparkSession, files: DataFrame, lines: DataFrame, store:
     accepted = acc.accepted_rows(staged, acceptance)
     check_accepted(accepted)
 
-    wh = build_tables(accepted, store, version)
+    accepted_count = acceptance.filter("accepted").agg(F.sum("rows")).first()[0] or 0
+    wh = build_tables(accepted, store, version, int(accepted_count))
     # Constraints and the audit are computed in one job over the written files.
     violations = (constraint_violations(wh)
                   .filter((F.col("violations") > 0) & ~F.col("rule").isin(*WARNING_RULES))
@@ -185,7 +181,9 @@ def publish_load(spark: SparkSession, files: DataFrame, lines: DataFrame, store:
         moved = manifest_changes(before, manifest(), ["kind", "key"]).limit(5).collect()
         if moved:
             raise LoadError("source changed during the load: " + ", ".join(r["key"] for r in moved))
-    rows = _counts(wh)
+    audited = {r["check_name"]: r["actual"] for r in checked if r["kind"] == "audit"}
+    rows = {t: int(audited[f"row_count_{t}"]) for t in ["dim_date", "dim_customer", "dim_product",
+                                                         "dim_location", "fact_sales"]}
     store.commit(version, fingerprint, rows)
     wh = Warehouse(**wh.tables(), rows=rows)
     return LoadResult(version, wh, staged, acceptance, rejected, audit, fingerprint)

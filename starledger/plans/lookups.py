@@ -2,8 +2,8 @@
 
 Ranges are half-open and written on the date keys, so Parquet row groups
 outside the range are skipped by the pushed-down filter.  Single-key lookups
-filter the (unique-keyed) dimension first and broadcast the few rows that
-match, which is a proven size bound.
+resolve the id in the (unique-keyed) dimension first; the few surrogate keys
+that match are a proven size bound and filter the fact as literals.
 """
 
 from __future__ import annotations
@@ -42,21 +42,35 @@ def ship_range_totals(wh: Warehouse, start="2023-10-01", end="2024-01-01") -> Da
     return f.agg(F.count(F.lit(1)).alias("lines"), F.sum("sales").cast(MONEY).alias("sales"))
 
 
+def _keys_of(dim: DataFrame, column: str, value, key: str) -> list:
+    """Surrogate keys of the dimension rows whose ``column`` equals ``value``.
+
+    The natural key is unique, so this is one key per matching member (a
+    customer id gives one, a product id one per name variant): a bounded
+    list that becomes a literal filter on the fact, which Parquet can use to
+    skip row groups (and their bloom filters, in the clustered layout).
+    """
+    v = value if isinstance(value, Column) else F.lit(value)
+    return [r[0] for r in dim.filter(F.col(column) == v).select(key).collect()]
+
+
 def customer_lookup(wh: Warehouse, customer_id: str | Column = "KV-00000000") -> DataFrame:
     """Sales and profit of one customer id; no row when it has no lines."""
-    cid = customer_id if isinstance(customer_id, Column) else F.lit(customer_id)
-    one = F.broadcast(wh.dim_customer.filter(F.col("customer_id") == cid)
-                      .select("customer_key", "customer_id"))
-    return wh.fact_sales.join(one, "customer_key").groupBy("customer_id").agg(
+    keys = _keys_of(wh.dim_customer, "customer_id", customer_id, "customer_key")
+    lines = wh.fact_sales.filter(F.col("customer_key").isin(keys)) if keys else wh.fact_sales.limit(0)
+    labels = F.broadcast(wh.dim_customer.filter(F.col("customer_key").isin(keys))
+                         .select("customer_key", "customer_id"))
+    return lines.join(labels, "customer_key").groupBy("customer_id").agg(
         F.sum("sales").cast(MONEY).alias("sales"), F.sum("profit").cast(MONEY).alias("profit"))
 
 
 def product_lookup(wh: Warehouse, product_id: str | Column) -> DataFrame:
     """Sales and profit per member of one product id; name variants stay apart."""
-    pid = product_id if isinstance(product_id, Column) else F.lit(product_id)
-    members = F.broadcast(wh.dim_product.filter(F.col("product_id") == pid)
+    keys = _keys_of(wh.dim_product, "product_id", product_id, "product_key")
+    lines = wh.fact_sales.filter(F.col("product_key").isin(keys)) if keys else wh.fact_sales.limit(0)
+    members = F.broadcast(wh.dim_product.filter(F.col("product_key").isin(keys))
                           .select("product_key", "product_id", "product_name"))
-    return wh.fact_sales.join(members, "product_key").groupBy(
+    return lines.join(members, "product_key").groupBy(
         "product_key", "product_id", "product_name").agg(
         F.sum("sales").cast(MONEY).alias("sales"),
         F.sum("profit").cast(MONEY).alias("profit")).orderBy("product_key")

@@ -8,6 +8,8 @@ CTEs ``acceptance``, ``rejected``, ``accepted``, ``dim_customer``,
 ``detail`` (fact lines with every attribute); a report appends its SELECT.
 """
 
+from starledger.operators.cleaning import CLEANING_ACTIONS
+
 # Unicode White_Space characters and U+001C..U+001F, as an RE2 class.
 WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
@@ -224,6 +226,7 @@ SELECT ok.source_row_id, a.file_name, ok.order_id, ok.order_date, ok.ship_date,
 FROM ok JOIN acceptance a ON a.file_id = ok.file_id
 """
 
+_DETAILS = ", ".join("('" + a + "', '" + d.replace("'", "''") + "')" for a, d in CLEANING_ACTIONS)
 _CHANGED = " + ".join(f"CAST(coalesce({c} <> t_{c}, false) AS INTEGER)" for c in TEXT)
 
 CLEANING_LOG = STAR_SCHEMA + f"""
@@ -236,7 +239,7 @@ CLEANING_LOG = STAR_SCHEMA + f"""
                count(*) FILTER (WHERE x_discount <> r_discount) AS discount,
                count(*) FILTER (WHERE x_row_id <> i_row_id) + count(*) FILTER (WHERE x_quantity <> i_quantity) AS whole
         FROM accepted)
-SELECT * FROM (
+SELECT l.action, l.affected_rows, l.affected_values, l.changed_values, d.details FROM (
   SELECT 'Trim leading/trailing spaces in all text columns' AS action, trim_rows AS affected_rows,
          trim_cells AS affected_values, trim_cells AS changed_values FROM c
   UNION ALL SELECT 'Convert Order Date values to calendar dates', n, n, 0 FROM c
@@ -245,7 +248,8 @@ SELECT * FROM (
   UNION ALL SELECT 'Convert Sales to Decimal with 4 fractional digits', n, n, sales FROM c
   UNION ALL SELECT 'Convert Profit to Decimal with 4 fractional digits', n, n, profit FROM c
   UNION ALL SELECT 'Convert Discount to Decimal with 4 fractional digits', n, n, discount FROM c
-  UNION ALL SELECT 'Validate and store Row ID and Quantity as whole numbers', n, 2 * n, whole FROM c)
+  UNION ALL SELECT 'Validate and store Row ID and Quantity as whole numbers', n, 2 * n, whole FROM c) l
+JOIN (VALUES {_DETAILS}) d(action, details) USING (action)
 """
 
 POST_LOAD_AUDIT = STAR_SCHEMA + """

@@ -66,3 +66,21 @@ def current_rows(lines: DataFrame, current: DataFrame) -> DataFrame:
     single = rows.join(repeated, ORIGIN, "left_anti")
     copies = rows.join(repeated, ORIGIN, "left_semi").dropDuplicates(ORIGIN)
     return single.unionByName(copies)
+
+
+class ContractError(ValueError):
+    """A source does not have the expected columns or row count."""
+
+
+def check_contract(df: DataFrame, columns: list[str], rows: int | None = None) -> DataFrame:
+    """Require exactly ``columns`` in that order and, optionally, ``rows`` rows.
+
+    Fronts any reader (Parquet, CSV, workbooks); returns ``df`` unchanged.
+    """
+    if list(df.columns) != list(columns):
+        raise ContractError(f"expected columns {columns}, found {df.columns}")
+    if rows is not None:
+        found = df.agg(F.count(F.lit(1))).first()[0]
+        if found != rows:
+            raise ContractError(f"expected {rows} rows, found {found}")
+    return df

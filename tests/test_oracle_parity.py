@@ -23,18 +23,18 @@ STATEMENTS = {
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def source(request, data_dir):
-    """A data folder and a DuckDB connection over its raw tables.
+    """A data folder; each comparison opens its own DuckDB connection over it.
 
     The odd folder (nulls, repeated rows and keys) sits beside the sf folders.
     """
     folder = os.path.join(data_dir, request.param)
     if not os.path.isdir(folder):
         pytest.skip(f"no {request.param} folder")
-    return folder, oracle.duck(folder)
+    return folder
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_matches_duckdb(spark, source, name):
-    folder, con = source
-    problem = oracle.diff(getattr(jobs, name)(spark, folder), con, STATEMENTS[name])
+    folder = source
+    problem = oracle.diff(getattr(jobs, name)(spark, folder), oracle.duck(folder), STATEMENTS[name])
     assert problem is None, problem

@@ -46,3 +46,13 @@ def test_repeated_evaluation_is_stable(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "k bigint, v decimal(10,2)")
     assert dense_index(df, ["k"], "i").count() == 0
+
+
+def test_sorted_path_equals_row_number(spark):
+    df = _data(spark)
+    got = running_totals(df, ["-v", "k"], {"run": "v"}, index="i", ranges=6, sort=True)
+    w = Window.orderBy(F.col("v").desc(), "k")
+    want = df.select("k", "v", F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"),
+                     F.row_number().over(w).alias("i"))
+    assert got.select("k", "v", "run", "i").exceptAll(want).count() == 0
+    assert got.count() == df.count()
