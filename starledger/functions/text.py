@@ -16,20 +16,27 @@ WHITESPACE_CLASS = (
     "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A"
     "\\u2028\\u2029\\u202F\\u205F\\u3000]"
 )
-_OUTER = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
-_BLANK = f"^{WHITESPACE_CLASS}*$"
+# The same characters, as the set ``btrim`` removes from both ends.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_outer(c: Column | str) -> Column:
-    """Remove leading and trailing whitespace; inner text is untouched."""
+    """Remove leading and trailing whitespace; inner text is untouched.
+
+    ``btrim`` with an explicit character set avoids a regular expression.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, _OUTER, "")
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def is_missing(c: Column | str) -> Column:
     """NULL, empty, or made only of whitespace."""
     col = F.col(c) if isinstance(c, str) else c
-    return col.isNull() | col.rlike(_BLANK)
+    return col.isNull() | (strip_outer(col) == F.lit(""))
 
 
 def has_outer_whitespace(c: Column | str) -> Column:

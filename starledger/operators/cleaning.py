@@ -42,65 +42,70 @@ def stage_rows(rows: DataFrame) -> DataFrame:
     columns trimmed, postal_code cleaned, order_date and ship_date as dates,
     source_row_id and quantity truncated toward zero, sales/discount/profit
     rounded half to even at 4 places, their exact values as ``*_exact``,
-    ``quantity_exact``, the raw-cell change flags used by the cleaning log,
-    and ``rules``.
+    ``quantity_exact`` and ``row_id_exact``, the raw-cell change flags used
+    by the cleaning log, and ``rules``.
+
+    Three projections in turn trim, parse and judge, so every cell is
+    trimmed and parsed once even though several rules read it.
     """
-    t = {c: strip_outer(F.col(c)) for c in COLUMNS}
-    exact = {c: parse_decimal(t[c]) for c in ["row_id", "quantity", "sales", "discount", "profit"]}
-    rounded = {
-        "sales": F.bround(exact["sales"], 4),
-        "discount": F.bround(exact["discount"], 4),
-        "profit": F.bround(exact["profit"], 4),
-    }
-    number_ok = {
-        "row_id": exact["row_id"].try_cast("bigint").isNotNull(),
-        "quantity": exact["quantity"].try_cast("int").isNotNull(),
-        "sales": _fits(rounded["sales"], SALES),
-        "discount": _fits(rounded["discount"], DISCOUNT),
-        "profit": _fits(rounded["profit"], SALES),
-    }
-    order_day = parse_day(t["order_date"])
-    ship_day = parse_day(t["ship_date"])
-    quantity_int = F.when(number_ok["quantity"], exact["quantity"].try_cast("int"))
+    numeric = ["row_id", "quantity", "sales", "discount", "profit"]
+    trimmed = rows.select(
+        *ORIGIN, *COLUMNS, *[strip_outer(F.col(c)).alias(f"t_{c}") for c in COLUMNS])
+    exact = {c: parse_decimal(F.col(f"t_{c}")) for c in numeric}
+    parsed = trimmed.select(
+        "*",
+        parse_day(F.col("t_order_date")).alias("d_order"),
+        parse_day(F.col("t_ship_date")).alias("d_ship"),
+        *[exact[c].alias(f"x_{c}") for c in numeric])
+    rounded = {c: F.bround(F.col(f"x_{c}"), 4) for c in ["sales", "discount", "profit"]}
+    typed = parsed.select(
+        "*",
+        F.col("x_row_id").try_cast("bigint").alias("i_row_id"),
+        F.col("x_quantity").try_cast("int").alias("i_quantity"),
+        rounded["sales"].try_cast(SALES).alias("r_sales"),
+        rounded["discount"].try_cast(DISCOUNT).alias("r_discount"),
+        rounded["profit"].try_cast(SALES).alias("r_profit"))
+    stored = {"row_id": "i_row_id", "quantity": "i_quantity", "sales": "r_sales",
+              "discount": "r_discount", "profit": "r_profit"}
 
     def usable(c: str) -> Column:
-        return F.col(c).isNotNull() & number_ok[c]
+        return F.col(f"x_{c}").isNotNull() & F.col(stored[c]).isNotNull()
 
     checks = {
         "null_cell": F.greatest(*[F.col(c).isNull() for c in COLUMNS]),
-        "bad_date": (F.col("order_date").isNotNull() & order_day.isNull())
-        | (F.col("ship_date").isNotNull() & ship_day.isNull()),
-        "bad_number": F.greatest(*[F.col(c).isNotNull() & ~number_ok[c] for c in number_ok]),
-        "quantity_not_positive": usable("quantity") & (quantity_int <= 0),
-        "negative_sales": usable("sales") & (exact["sales"] < dec(0)),
+        "bad_date": (F.col("order_date").isNotNull() & F.col("d_order").isNull())
+        | (F.col("ship_date").isNotNull() & F.col("d_ship").isNull()),
+        "bad_number": F.greatest(*[F.col(c).isNotNull() & F.col(stored[c]).isNull() for c in numeric]),
+        "quantity_not_positive": usable("quantity") & (F.col("i_quantity") <= 0),
+        "negative_sales": usable("sales") & (F.col("x_sales") < dec(0)),
         "discount_out_of_range": usable("discount")
-        & ((exact["discount"] < dec(0)) | (exact["discount"] > dec(1))),
-        "ship_before_order": ship_day < order_day,
+        & ((F.col("x_discount") < dec(0)) | (F.col("x_discount") > dec(1))),
+        "ship_before_order": F.col("d_ship") < F.col("d_order"),
     }
     rules = F.filter(
         F.array(*[F.when(F.coalesce(checks[r], F.lit(False)), F.lit(r)) for r in ROW_RULES]),
         lambda x: x.isNotNull(),
     )
-    text = [t[c].alias(c) for c in TEXT_COLUMNS]
-    return rows.select(
+    return typed.select(
         *ORIGIN,
         F.col("row_id").alias("row_id_text"),
-        F.when(number_ok["row_id"], exact["row_id"].try_cast("bigint")).alias("source_row_id"),
-        *text,
-        clean_postal_code(F.col("postal_code")).alias("postal_code"),
-        order_day.alias("order_date"),
-        ship_day.alias("ship_date"),
-        F.when(number_ok["sales"], rounded["sales"].try_cast(SALES)).alias("sales"),
-        quantity_int.alias("quantity"),
-        F.when(number_ok["discount"], rounded["discount"].try_cast(DISCOUNT)).alias("discount"),
-        F.when(number_ok["profit"], rounded["profit"].try_cast(SALES)).alias("profit"),
-        exact["sales"].alias("sales_exact"),
-        exact["discount"].alias("discount_exact"),
-        exact["profit"].alias("profit_exact"),
-        exact["quantity"].alias("quantity_exact"),
-        exact["row_id"].alias("row_id_exact"),
-        F.array(*[(F.col(c) != t[c]) for c in TEXT_COLUMNS]).alias("text_changed"),
-        (F.col("postal_code") != clean_postal_code(F.col("postal_code"))).alias("postal_changed"),
+        F.col("i_row_id").alias("source_row_id"),
+        *[F.col(f"t_{c}").alias(c) for c in TEXT_COLUMNS],
+        F.regexp_replace(F.col("t_postal_code"), "^([0-9]+)\\.0$", "$1").alias("postal_code"),
+        F.col("d_order").alias("order_date"),
+        F.col("d_ship").alias("ship_date"),
+        F.col("r_sales").alias("sales"),
+        F.col("i_quantity").alias("quantity"),
+        F.col("r_discount").alias("discount"),
+        F.col("r_profit").alias("profit"),
+        F.col("x_sales").alias("sales_exact"),
+        F.col("x_discount").alias("discount_exact"),
+        F.col("x_profit").alias("profit_exact"),
+        F.col("x_quantity").alias("quantity_exact"),
+        F.col("x_row_id").alias("row_id_exact"),
+        F.array(*[(F.col(c) != F.col(f"t_{c}")) for c in TEXT_COLUMNS]).alias("text_changed"),
+        (F.col("postal_code") != F.regexp_replace(F.col("t_postal_code"), "^([0-9]+)\\.0$", "$1"))
+        .alias("postal_changed"),
         rules.alias("rules"),
     )
 
