@@ -174,3 +174,59 @@ UNION ALL
 SELECT 'tail', CAST(row_number() OVER (ORDER BY file_id, sheet_row) AS INTEGER), {_COLS}
 FROM (SELECT * FROM raw ORDER BY file_id DESC, sheet_row DESC LIMIT 5)
 """
+
+
+def _count_of(sql_body: str) -> str:
+    return f"(SELECT count(*) FROM ({sql_body}))"
+
+
+def _deps_count(k: str, a: str) -> str:
+    return _count_of(f"SELECT {k} FROM raw WHERE NOT {blank(k)} AND NOT {blank(a)} "
+                     f"GROUP BY {k} HAVING count(DISTINCT {a}) > 1")
+
+
+def _non_numeric(c: str) -> str:
+    numeric, _ = _num(c)
+    return f"(SELECT count(*) FILTER (WHERE NOT {blank(c)} AND NOT {numeric}) FROM raw)"
+
+
+def _non_finite(c: str) -> str:
+    numeric, v = _num(c)
+    return f"(SELECT count(*) FILTER (WHERE {numeric} AND NOT isfinite({v})) FROM raw)"
+
+
+_NUMERIC4 = ["sales", "quantity", "discount", "profit"]
+_FINDINGS = [
+    ("rows", "(SELECT count(*) FROM raw)"),
+    ("distinct_orders", f"(SELECT count(DISTINCT order_id) FROM raw WHERE NOT {blank('order_id')})"),
+    ("distinct_customers", f"(SELECT count(DISTINCT customer_id) FROM raw WHERE NOT {blank('customer_id')})"),
+    ("distinct_products", f"(SELECT count(DISTINCT product_id) FROM raw WHERE NOT {blank('product_id')})"),
+    ("region_values", f"(SELECT count(DISTINCT region) FROM raw WHERE NOT {blank('region')})"),
+    ("negative_profit_rows", f"(SELECT count(*) FILTER (WHERE {_PN} AND NOT isnan({_PV}) AND {_PV} < 0) FROM raw)"),
+    ("duplicate_rows", f"(SELECT count(*) FROM raw) - (SELECT count(*) FROM (SELECT DISTINCT {', '.join(ALL)} FROM raw))"),
+    ("duplicate_row_ids", _count_of(f"SELECT row_id FROM raw WHERE NOT {blank('row_id')} GROUP BY 1 HAVING count(*) > 1")),
+    ("ship_before_order", f"(SELECT count(*) FILTER (WHERE {_S} < {_O}) FROM raw)"),
+    ("invalid_quantities", f"""(SELECT count(*) FILTER (WHERE NOT {blank("quantity")} AND NOT coalesce({_QN} AND isfinite({_QV})
+        AND {_QV} > 0 AND {_QV} = floor({_QV}), false)) FROM raw)"""),
+    ("invalid_discounts", f"(SELECT count(*) FILTER (WHERE {_DN} AND NOT isnan({_DV}) AND ({_DV} < 0 OR {_DV} > 1)) FROM raw)"),
+    ("nonpositive_sales", f"(SELECT count(*) FILTER (WHERE {_SN} AND NOT isnan({_SV}) AND {_SV} <= 0) FROM raw)"),
+    ("inconsistent_orders", "(SELECT count(*) FROM (" + PROFILE_ORDER_CONSISTENCY[len(RAW):] + "))"),
+    ("customer_name_conflicts", _deps_count("customer_id", "customer_name")),
+    ("customer_segment_conflicts", _deps_count("customer_id", "segment")),
+    ("product_name_conflicts", _deps_count("product_id", "product_name")),
+    ("product_category_conflicts", _deps_count("product_id", "category")),
+    ("product_subcategory_conflicts", _deps_count("product_id", "sub_category")),
+    ("whitespace_values", "(SELECT count(*) FROM cells WHERE value IS NOT NULL AND " + strip("value") + " <> value)"),
+    ("non_numeric_values", " + ".join(_non_numeric(c) for c in _NUMERIC4)),
+    ("non_finite_values", " + ".join(_non_finite(c) for c in _NUMERIC4)),
+]
+_FLAG_FROM = [n for n, _ in _FINDINGS].index("duplicate_rows")
+
+PROFILE_REPORT = RAW + _CELLS + ", f AS (\n" + "\nUNION ALL ".join(
+    f"SELECT '{n}' AS finding, CAST({q} AS BIGINT) AS count, {'true' if i >= _FLAG_FROM else 'false'} AS can_flag"
+    for i, (n, q) in enumerate(_FINDINGS)) + """
+), g AS (SELECT finding, count, can_flag AND count > 0 AS flags FROM f)
+SELECT finding, count, flags FROM g
+UNION ALL
+SELECT 'verdict', CAST(CASE WHEN bool_or(flags) THEN 1 ELSE 0 END AS BIGINT), bool_or(flags) FROM g
+"""

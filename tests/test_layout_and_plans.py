@@ -44,3 +44,15 @@ def test_clustered_fact_keeps_rows_and_prunes(spark, wh):
     assert wh.fact_sales.exceptAll(clustered).count() == 0
     read = spark.read.parquet(path).filter(F.col("order_year") == 2021)
     assert "PartitionFilters: [isnotnull(order_year" in _plan(read)
+
+
+def test_per_group_top_k_is_cut_before_the_shuffle(wh):
+    # a category holding most members reaches the window as at most k rows per task
+    plan = _plan(reports.top_products_per_category(wh))
+    assert "WindowGroupLimit" in plan
+
+
+def test_lookups_filter_the_fact_by_key(wh):
+    plan = _plan(lookups.customer_lookup(wh))
+    scan = plan.split("PushedFilters")[1][:400] if "PushedFilters" in plan else ""
+    assert "customer_key" in scan
