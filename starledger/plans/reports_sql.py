@@ -501,3 +501,33 @@ UNION ALL
 SELECT request_id, error_code, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
 FROM g WHERE error_code IS NOT NULL
 """
+
+_VIEW_GRAIN = {
+    "vw_sales_detail": ("detail", "sales_key", "sales", "profit"),
+    "vw_order_summary": ("os", "order_id", "total_sales", "total_profit"),
+    "vw_monthly_kpis": ("mk", "order_year, order_month", "total_sales", "total_profit"),
+    "vw_customer_kpis": ("ck", "customer_key", "total_sales", "total_profit"),
+    "vw_product_performance": ("pv", "product_key", "total_sales", "total_profit"),
+    "vw_category_region_profitability": ("rv", "region, state, product_category", "total_sales", "total_profit"),
+}
+
+_MONTHLY_VIEW = ", mk AS (" + VW_MONTHLY_KPIS[len(STAR_SCHEMA + _ORDER_SUMMARY):] + ")"
+_CUSTOMER_VIEW = VW_CUSTOMER_KPIS[len(STAR_SCHEMA + _ORDER_SUMMARY):]
+_CUSTOMER_VIEW = ", " + _CUSTOMER_VIEW.strip()[1:].strip().replace(
+    "\nSELECT g.customer_key", "\n, ck AS (SELECT g.customer_key", 1) + ")"
+
+CHECK_VIEW_GRAIN = (STAR_SCHEMA + _ORDER_SUMMARY + _PRODUCT_VIEW + _REGION_VIEW + _MONTHLY_VIEW
+                    + _CUSTOMER_VIEW + """
+, fact AS (SELECT CAST(sum(sales) AS DECIMAL(24,4)) AS fs, CAST(sum(profit) AS DECIMAL(24,4)) AS fp FROM fact_sales)
+, v AS (""" + "\nUNION ALL ".join(
+    f"""SELECT '{name}' AS view_name, (SELECT count(*) FROM {cte}) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT {grain} FROM {cte})) AS distinct_grain,
+       (SELECT CAST(sum({s}) AS DECIMAL(38,4)) FROM {cte}) AS view_sales,
+       (SELECT CAST(sum({p}) AS DECIMAL(38,4)) FROM {cte}) AS view_profit"""
+    for name, (cte, grain, s, p) in _VIEW_GRAIN.items()) + """)
+SELECT view_name, row_count, distinct_grain, view_sales, view_profit,
+       (SELECT fs FROM fact) AS fact_sales, (SELECT fp FROM fact) AS fact_profit,
+       row_count = distinct_grain AND view_sales = (SELECT fs FROM fact)
+       AND view_profit = (SELECT fp FROM fact) AS passed
+FROM v
+""")
