@@ -148,21 +148,26 @@ def running_totals(df: DataFrame, order: list[str], values: dict[str, str],
     taken when the input needs more than ``MAX_TREE_RANGES`` ranges.
     """
     parted, names, n = _prepare(df, order, ranges, sort=sort, total=total)
-    sizes = parted.groupBy("_range").agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.sum(src).alias(f"_t_{out}") for out, src in values.items()])
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_range",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"),
-        *[F.sum(f"_t_{out}").over(earlier).alias(f"_o_{out}") for out in values])
     inside = Window.partitionBy("_range").orderBy(*names)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spread = parted.repartitionByRange(n, "_range") if n > 1 else parted
-    result = spread.join(F.broadcast(offsets), "_range")
-    for out, src in values.items():
-        local = F.sum(src).over(upto)
-        result = result.withColumn(out, F.coalesce(F.col(f"_o_{out}") + local, local))
+    if n == 1:
+        # one range (small input): no offsets to add, and no join to plan
+        result = parted.withColumn("_off", F.lit(0))
+        for out, src in values.items():
+            result = result.withColumn(out, F.sum(src).over(upto))
+    else:
+        sizes = parted.groupBy("_range").agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.sum(src).alias(f"_t_{out}") for out, src in values.items()])
+        earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = sizes.select(
+            "_range",
+            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"),
+            *[F.sum(f"_t_{out}").over(earlier).alias(f"_o_{out}") for out in values])
+        result = parted.repartitionByRange(n, "_range").join(F.broadcast(offsets), "_range")
+        for out, src in values.items():
+            local = F.sum(src).over(upto)
+            result = result.withColumn(out, F.coalesce(F.col(f"_o_{out}") + local, local))
     if index:
         result = result.withColumn(index, (F.col("_off") + F.row_number().over(inside)).cast("bigint"))
     return result.drop("_range", "_off", *names, *[f"_o_{out}" for out in values])
