@@ -11,10 +11,13 @@ import duckdb
 RAW_TABLES = ["export_files", "order_lines", "kpi_requests"]
 
 
-def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(source_dir: str, threads: int | None = None) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
+    if threads:
+        con.execute(f"SET threads TO {threads}")
     for t in RAW_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
+    _SOURCES[id(con)] = source_dir
     return con
 
 
@@ -38,9 +41,25 @@ def rows_of_spark(df) -> tuple[list[str], list[tuple]]:
 
 
 def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
-    rel = con.sql(sql)
+    try:
+        rel = con.sql(sql)
+        rows = rel.fetchall()
+    except duckdb.InternalException:
+        # DuckDB's parallel executor can trip an internal assertion on some
+        # wide plans; the same statement single-threaded is unaffected.
+        rel = _single_threaded(con).sql(sql)
+        rows = rel.fetchall()
     cols = list(rel.columns)
-    return cols, [tuple(_norm(v) for v in r) for r in rel.fetchall()]
+    return cols, [tuple(_norm(v) for v in r) for r in rows]
+
+
+_SOURCES: dict[int, str] = {}
+
+
+def _single_threaded(con):
+    fresh = duck(_SOURCES[id(con)], threads=1)
+    _SOURCES[id(fresh)] = _SOURCES[id(con)]
+    return fresh
 
 
 def diff(spark_df, con, sql: str, limit: int = 5) -> str | None:
