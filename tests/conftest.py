@@ -21,12 +21,3 @@ def spark():
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starledger-test-"))
     yield session
-
-
-@pytest.fixture()
-def scratch(spark):
-    """A fresh folder for one test's store, under the session's checkpoint folder."""
-    from starledger.sources.store import workspace_root
-
-    import uuid
-    return f"{workspace_root(spark)}/starledger-tests/{uuid.uuid4().hex}"
