@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm.decontamination import contaminated, find_passages
+from starledger.llm.importance import judge_documents
 from starledger.llm.mixing import mix_sources
 from starledger.llm.near_duplicates import link_components
 from starledger.llm.sharding import assign_shards
+from starledger.llm.weak_labels import THRESHOLD, score_documents
 
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -55,3 +57,17 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of every document: five-word n-grams, similarity of 0.75 or more."""
     return link_components(table(spark, folder, "documents"), "doc_id", "text")
+
+
+def select_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule measures of every document, and whether it reads like documents labelled as good."""
+    good = table(spark, folder, "labels").filter("quality = 1 and toxic = 0")
+    judged = judge_documents(table(spark, folder, "documents"), good, "doc_id", "text")
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "score")
+
+
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that a document is good, by a model trained on the votes of simple labellers."""
+    scored = score_documents(table(spark, folder, "documents").select("doc_id", "text"), "text")
+    return scored.select("doc_id", F.col("quality").alias("score"), (F.col("quality") >= THRESHOLD).alias("kept"))

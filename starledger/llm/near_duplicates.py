@@ -16,7 +16,7 @@ chance of 0.4 at the limit of similarity, so all differ with a chance of
 
 **Verify.** Candidates are compared by their whole sets.  A word shared by many
 sets is not expanded to all pairs.  Its smallest members are compared with the
-others, then twice as many, and so on.  Sets already known to be connected need
+others, then four times as many, and so on.  Sets already known to be connected need
 no comparison, and a set leaves once it has fewer undecided words than two
 similar sets must share, as chance meetings through a common passage soon do.
 """
@@ -37,8 +37,8 @@ from starledger.llm.workspace import Workspace
 NGRAM = 5
 PERCENT = 75
 WORDS = 64
-#: Equal words that two linked sets share at least, where only the first WORDS are joined.
-SHARED = 3
+#: Equal words that two linked sets share at least (but for a chance of 1e-8), where only the first WORDS are joined.
+SHARED = 6
 _SMALL = 24
 
 
@@ -50,33 +50,33 @@ def bands(size: int, percent: int) -> list[int]:
     return [top, max(top + 1, top * 3 // 2)] if size * 100 // percent > top else [top]
 
 
-def join_keys(elements: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
+def join_keys(elements: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys on which a set (sorted distinct hashes) meets similar sets.
 
-    The second array says for each key how many keys of its kind two similar
-    sets share at least.
+    Keys come in kinds (second array): the words of each size band's sketch and,
+    where too few are filled, the single elements.  The third array says how many
+    keys of its kind a key's set shares at least with any similar set.
     """
-    size, keys, shared = len(elements), [], []
-    for top in bands(size, percent) if size else []:
+    size, found = len(elements), []
+    for band, top in enumerate(bands(size, percent) if size else []):
         parts = top if top <= _SMALL else -(-top // 3)
-        limits = (np.arange(min(parts, WORDS) + 1, dtype=np.float64) * (2.0 ** 64 / parts))
-        limits = np.searchsorted(elements, limits[1:-1].astype(np.uint64)) if parts > 1 else np.empty(0, np.int64)
-        end = size if parts <= WORDS else int(np.searchsorted(elements, np.uint64(int(2.0 ** 64 / parts * WORDS))))
-        cuts = np.concatenate([[0], limits, [end]])
+        ends = np.arange(1, min(parts, WORDS) + 1) * (2.0 ** 64 / parts)
+        cuts = np.searchsorted(elements, ends[ends < 2.0 ** 64].astype(np.uint64))
+        cuts = np.concatenate([[0], cuts, np.full(len(ends) - len(cuts), size)])
         filled = np.flatnonzero(np.diff(cuts))
         salt = np.uint64(top * 1_000_003)
         if len(filled):
-            words = np.bitwise_xor.reduceat(mix(elements[:end]), cuts[:-1][filled])
-            keys.append(mix(words + salt * (filled.astype(np.uint64) + np.uint64(1))))
-        differ = (100 - percent) * (size + min(top, size * 100 // percent)) // (100 + percent)
-        if parts > WORDS:
-            shared.append(np.full(len(filled), SHARED))
-        else:
-            shared.append(np.full(len(filled), max(1, len(filled) - differ)))
-            if len(filled) <= differ:
-                keys.append(mix(elements ^ mix(np.array([salt]))))
-                shared.append(np.full(size, size - differ))
-    return (np.concatenate(keys), np.concatenate(shared)) if keys else (np.empty(0, np.uint64), np.empty(0, np.int64))
+            words = np.bitwise_xor.reduceat(mix(elements[:cuts[-1]]), cuts[:-1][filled])
+            differ = (100 - percent) * (size + min(top, size * 100 // percent)) // (100 + percent)
+            least = SHARED if parts > WORDS else max(1, len(filled) - differ)
+            found.append((mix(words + salt * (filled.astype(np.uint64) + np.uint64(1))), 2 * band, least))
+            if parts <= WORDS and len(filled) <= differ:
+                found.append((mix(elements ^ mix(np.array([salt]))), 2 * band + 1, size - differ))
+    if not found:
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    sizes = [len(k) for k, _, _ in found]
+    return (np.concatenate([k for k, _, _ in found]), np.repeat([kind for _, kind, _ in found], sizes),
+            np.repeat([least for _, _, least in found], sizes))
 
 
 def ngram_sets(texts: list[bytes], n: int) -> Iterator[np.ndarray]:
@@ -107,17 +107,19 @@ def _identity(elements: np.ndarray) -> int | None:
 def _sketcher(n: int, percent: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, keys, shared = [], [], [], []
+            nodes, sizes, keys, kinds, shared = [], [], [], [], []
             for _, texts in chunks(batch.column("text")):
                 for elements in ngram_sets(texts, n):
-                    own, least = join_keys(elements, percent)
+                    own, kind, least = join_keys(elements, percent)
                     nodes.append(_identity(elements))
                     sizes.append(len(elements))
                     keys.append(own.astype(np.int64))
+                    kinds.append(kind.astype(np.int32))
                     shared.append(least.astype(np.int32))
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column("id"), "size": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64()),
-                "keys": pa.array(keys, pa.list_(pa.int64())), "shared": pa.array(shared, pa.list_(pa.int32()))})
+                "keys": pa.array(keys, pa.list_(pa.int64())), "kinds": pa.array(kinds, pa.list_(pa.int32())),
+                "shared": pa.array(shared, pa.list_(pa.int32()))})
 
     return sketch
 
@@ -131,15 +133,22 @@ def _identifier(n: int):
     return identify
 
 
-def _verifier(n: int, percent: int):
+def _set_maker(n: int):
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [s.astype(">u8").tobytes() for _, texts in chunks(batch.column("text")) for s in ngram_sets(texts, n)]
+            yield pa.RecordBatch.from_pydict({"node": batch.column("node"), "elements": pa.array(sets, pa.binary())})
+
+    return make
+
+
+def _verifier(percent: int):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lead, keep, last = batch.column("a").to_numpy(), np.zeros(len(batch), bool), (None, None)
-            for i, (one, other) in enumerate(zip(batch.column("text_a"), batch.column("text_b"))):
-                if last[0] != lead[i]:  # rows of one lead mostly follow one another
-                    last = lead[i], next(ngram_sets([one.as_py().encode("utf-8", "surrogatepass")], n))
-                keep[i] = similar(last[1], next(ngram_sets([other.as_py().encode("utf-8", "surrogatepass")], n)), percent)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+            pairs = zip(batch.column("elements_a"), batch.column("elements_b"))
+            linked = [similar(*(np.frombuffer(x.as_buffer(), ">u8").astype(np.uint64) for x in pair), percent)
+                      for pair in pairs]
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return verify
 
@@ -150,7 +159,7 @@ def _undecided(members: DataFrame) -> DataFrame:
     for _ in range(2):
         members = (members.withColumn("low", F.min("root").over(by_key)).withColumn("high", F.max("root").over(by_key))
                    .filter("low < high").drop("low", "high"))
-        members = (members.withColumn("undecided", F.count("*").over(Window.partitionBy("node", "shared")))
+        members = (members.withColumn("undecided", F.count("*").over(Window.partitionBy("node", "kind")))
                    .filter("undecided >= shared").drop("undecided"))
     return members
 
@@ -170,33 +179,35 @@ def link_components(df: DataFrame, key: str, text: str, n: int = NGRAM, percent:
     source = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
     rows = space.save("sketches", source.mapInArrow(
-        _sketcher(n, percent), f"id {id_type}, size long, node long, keys array<long>, shared array<int>"))
+        _sketcher(n, percent), f"id {id_type}, size long, node long, keys array<long>, kinds array<int>, shared array<int>"))
 
-    sets = rows.filter("node is not null").groupBy("node").agg(F.first("keys").alias("keys"),
-                                                               F.first("shared").alias("shared"))
-    met = sets.select("node", F.explode(F.arrays_zip("keys", "shared")).alias("k")).select(
-        F.col("k.keys").alias("key"), "node", F.col("k.shared").alias("shared"), F.col("node").alias("root"))
+    sketches = rows.filter("node is not null").groupBy("node").agg(
+        *(F.first(c).alias(c) for c in ("keys", "kinds", "shared")))
+    met = sketches.select("node", F.explode(F.arrays_zip("keys", "kinds", "shared")).alias("k")).select(
+        F.col("k.keys").alias("key"), "node", F.col("k.kinds").alias("kind"), F.col("k.shared").alias("shared"),
+        F.col("node").alias("root"))
     members = space.save("members", _undecided(met))
     texts = source.mapInArrow(_identifier(n), "node long, text string")
-    texts = space.save("texts", texts.join(members.select("node").distinct(), "node", "left_semi")
-                       .groupBy("node").agg(F.first("text").alias("text")))
+    sets = space.save("sets", texts.join(members.select("node").distinct(), "node", "left_semi")
+                      .groupBy("node").agg(F.first("text").alias("text"))
+                      .mapInArrow(_set_maker(n), "node long, elements binary"))
 
     links, roots, leads = None, None, 1
     while not members.isEmpty():
         rank = F.row_number().over(Window.partitionBy("key").orderBy("node"))
         first = members.withColumn("rank", rank).filter(F.col("rank") <= leads).select(
             "key", F.col("node").alias("a"), F.col("root").alias("root_a"))
-        pairs = (members.join(first, "key").filter("root != root_a").select("a", F.col("node").alias("b")).distinct())
-        found = (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
-                 .select("a", "b", "text_a", "text_b").mapInArrow(_verifier(n, percent), "a long, b long"))
+        pairs = members.join(first, "key").filter("root != root_a").select("a", F.col("node").alias("b")).distinct()
+        found = (pairs.join(sets.toDF("a", "elements_a"), "a").join(sets.toDF("b", "elements_b"), "b")
+                 .select("a", "b", "elements_a", "elements_b").mapInArrow(_verifier(percent), "a long, b long"))
         found = space.save("links", found)
         links = found if links is None else links.union(found)
         roots = connected_components(links, space)
         # The leads have met every other member of their keys.
         rest = (members.join(first.select("key", F.col("a").alias("node")), ["key", "node"], "left_anti").drop("root")
                 .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-        members = space.save("members", _undecided(rest.select("key", "node", "shared", "root")))
-        leads *= 2
+        members = space.save("members", _undecided(rest.select(*members.columns)))
+        leads *= 4
 
     rows = rows.select("id", "size", "node")
     if roots is not None:

@@ -22,13 +22,15 @@ _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 CHUNK_BYTES = 1 << 20
 
 
-def byte_classes(separators: bytes) -> bytes:
-    """A ``bytes.translate`` table: A-Z lower-cased, separators turned to spaces."""
-    return bytes(_SPACE if b in separators else b + 32 if 65 <= b <= 90 else b for b in range(256))
+def byte_classes(separators: bytes, lower: bool = True) -> bytes:
+    """A ``bytes.translate`` table: separators turned to spaces and A-Z lower-cased."""
+    return bytes(_SPACE if b in separators else b + 32 if lower and 65 <= b <= 90 else b for b in range(256))
 
 
 #: Words end at ASCII white space.
 BLANK_SEPARATED = byte_classes(b" \t\n\v\f\r")
+#: The same, with upper case kept.
+CASE_KEPT = byte_classes(b" \t\n\v\f\r", lower=False)
 #: Words are runs of digits, ASCII letters and all characters beyond ASCII.
 LETTERS_AND_DIGITS = byte_classes(bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61),
                                          *range(0x7B, 0x80)]))
