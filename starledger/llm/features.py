@@ -17,16 +17,16 @@ _MARKS = np.isin(np.arange(256), np.frombuffer(b"!?", np.uint8))
 _CHARACTER = (np.arange(256) & 0xC0) != 0x80  # any byte but the later ones of a character
 
 
-def _repeated(words: np.ndarray, n: int = 3) -> int:
-    """Words inside n-word windows that the text holds twice or more."""
+def _repeated(words: np.ndarray, n: int = 3) -> tuple[int, int]:
+    """Words inside n-word windows that the text holds twice or more, and windows that equal an earlier one."""
     if len(words) <= n:
-        return 0
+        return 0, 0
     _, group, counts = np.unique(ngrams(words, n), return_inverse=True, return_counts=True)
     inside = np.zeros(len(words), bool)
     again = counts[group] > 1
     for i in range(n):
         inside[i:len(again) + i] |= again
-    return int(inside.sum())
+    return int(inside.sum()), len(group) - len(counts)
 
 
 def _repeated_lines(text: bytes) -> int:
@@ -44,11 +44,13 @@ def measure(texts: list[bytes]) -> pd.DataFrame:
         return np.diff(np.concatenate([[0], np.cumsum(wanted[found.buffer])])[ends])
 
     words = [found.hashes[a:b] for a, b in zip(found.bounds[:-1], found.bounds[1:])]
+    repeated = [_repeated(w) for w in words]
     blank = np.arange(256) == 0x20
     return pd.DataFrame({
         "n_words": np.diff(found.bounds), "word_chars": count(_CHARACTER & ~blank), "n_symbols": count(_SYMBOLS),
         "n_upper": count(_UPPER), "n_marks": count(_MARKS), "n_distinct": [len(np.unique(w)) for w in words],
-        "n_dup_lines": [_repeated_lines(t) for t in texts], "n_repeat_words": [_repeated(w) for w in words]})
+        "n_dup_lines": [_repeated_lines(t) for t in texts], "n_repeat_words": [r[0] for r in repeated],
+        "n_later_windows": [r[1] for r in repeated]})
 
 
 def character_ngrams(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:

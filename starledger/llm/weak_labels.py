@@ -28,9 +28,9 @@ LABELLERS = {
     "unusual_characters": (lambda m: (m["n_symbols"] + m["n_marks"]) / m["word_chars"], 0.02, 0.08),
     "upper_case": (lambda m: m["n_upper"] / m["word_chars"], 0.15, 0.4),
     "shouting": (lambda m: m["n_marks"] / m["n_words"], 0.1, 0.5),
-    "repeated_words": (lambda m: m["n_repeat_words"] / m["n_words"], 0.3, 0.6),
+    "repeated_windows": (lambda m: m["n_later_windows"] / m["n_words"], 0.5, 0.65),
     "few_different_words": (lambda m: 1 - m["n_distinct"] / m["n_words"], 0.75, 0.85),
-    "repeated_lines": (lambda m: m["n_dup_lines"] / m["n_words"], 0.01, 0.1),
+    "repeated_lines": (lambda m: m["n_dup_lines"] / m["n_words"], 0.05, 0.2),
 }
 GOOD, ABSTAIN, BAD = 0, 1, 2
 
