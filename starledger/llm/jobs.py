@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starledger.llm.decontamination import contaminated, find_passages
 from starledger.llm.importance import judge_documents
+from starledger.llm.languages import identify_languages, learn_languages
 from starledger.llm.mixing import mix_sources
 from starledger.llm.near_duplicates import link_components
 from starledger.llm.sharding import assign_shards
@@ -26,6 +27,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def fold(key: str, folds: int) -> Column:
+    """A number from 0 to folds - 1 that splits rows into training and held-out ones by their id."""
+    return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit(""))) % folds
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of every document on a ring of 40 shards, with its stored size."""
     text = F.coalesce("text", F.lit(""))
@@ -71,3 +77,13 @@ def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that a document is good, by a model trained on the votes of simple labellers."""
     scored = score_documents(table(spark, folder, "documents").select("doc_id", "text"), "text")
     return scored.select("doc_id", F.col("quality").alias("score"), (F.col("quality") >= THRESHOLD).alias("kept"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    held_out = fold("doc_id", 3) == 1
+    documents = table(spark, folder, "documents")
+    model = learn_languages(documents.filter(~held_out), "text", "lang")
+    found = identify_languages(documents.select("doc_id", held_out.alias("held_out"), "text"), F.col("text"), model)
+    return found.select("doc_id", "held_out", F.col("language").alias("lang_pred"),
+                        F.col("language_share").alias("score"), "spans")
