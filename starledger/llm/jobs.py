@@ -11,6 +11,7 @@ from starledger.llm.languages import identify_languages, learn_languages
 from starledger.llm.mixing import mix_sources
 from starledger.llm.near_duplicates import link_components
 from starledger.llm.sharding import assign_shards
+from starledger.llm.toxicity import learn_toxicity, score_toxicity
 from starledger.llm.weak_labels import THRESHOLD, score_documents
 
 #: A word is a run of anything but ASCII white space.
@@ -87,3 +88,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     found = identify_languages(documents.select("doc_id", held_out.alias("held_out"), "text"), F.col("text"), model)
     return found.select("doc_id", "held_out", F.col("language").alias("lang_pred"),
                         F.col("language_share").alias("score"), "spans")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labelled ones."""
+    held_out = fold("doc_id", 5) == 0
+    documents = table(spark, folder, "documents")
+    model = learn_toxicity(documents, table(spark, folder, "labels").filter(~held_out), "doc_id", "text", "toxic", "lang")
+    scored = score_toxicity(documents.select("doc_id", held_out.alias("held_out"), "text"), F.col("text"), model)
+    return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
