@@ -12,11 +12,14 @@ from starledger.llm.mixing import mix_sources
 from starledger.llm.near_duplicates import link_components
 from starledger.llm.sharding import assign_shards
 from starledger.llm.toxicity import learn_toxicity, score_toxicity
+from starledger.llm.warc import read_archives, resolve_pages, write_archives
 from starledger.llm.weak_labels import THRESHOLD, score_documents
+from starledger.llm.workspace import Workspace
 
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 SHARDS = 40
+ARCHIVE_DATE = "2024-01-01T00:00:00Z"
 SOURCE_WEIGHTS = [3, 1, 2]
 
 
@@ -98,3 +101,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_toxicity(documents.select("doc_id", held_out.alias("held_out"), "text"), F.col("text"), model)
     return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages under the shared folder and list them as read back from the archives."""
+    pages, path = table(spark, folder, "pages"), Workspace(spark, "archives").folder("pages")
+    write_archives(pages, path, "page_id", "url", "html", ARCHIVE_DATE)
+    return resolve_pages(read_archives(spark, path), pages.schema["page_id"].dataType.simpleString())
