@@ -108,18 +108,45 @@ def fit(texts: list[str], languages: list[str]) -> Model:
 
 def word_scores(found: Letters, model: Model) -> np.ndarray:
     """The score of each language for every word; 0 is the best."""
-    sums = np.zeros((len(found.buckets) + 1, len(model.languages)))
-    np.cumsum(model.scores[found.buckets], axis=0, out=sums[1:], dtype=np.float64)
-    scores = sums[found.ends] - sums[found.starts]
+    scores = np.empty((len(found.starts), len(model.languages)))
+    sums = np.zeros(len(found.buckets) + 1)
+    for i, own in enumerate(np.ascontiguousarray(model.scores.T)):
+        np.cumsum(own[found.buckets], out=sums[1:], dtype=np.float64)
+        scores[:, i] = sums[found.ends] - sums[found.starts]
     candidates = model.written[found.scripts]
     candidates |= ~candidates.any(axis=1, keepdims=True)  # a script that no language uses excludes none
     scores = np.where(candidates, scores, -np.inf)
     return np.maximum(scores - scores.max(axis=1, keepdims=True), np.where(candidates, _FLOOR, 4 * _FLOOR))
 
 
+def one_language(scores: np.ndarray, bounds: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
+    """The language number of texts whose best path never switches, and -1 for all others.
+
+    A path of k stretches pays k - 1 penalties.  So none beats the language with
+    the best total if no stretch gains more than half a penalty over it.
+    """
+    filled = np.flatnonzero(np.diff(bounds) > 0)
+    result = np.full(len(bounds) - 1, -1)
+    if not len(filled):
+        return result
+    starts, sizes = bounds[:-1][filled], np.diff(bounds)[filled]
+    main = np.add.reduceat(scores, starts, axis=0).argmax(axis=1)
+    own = scores[np.arange(len(scores)), np.repeat(main, sizes)]
+    apart = np.repeat(np.arange(len(filled)) * (sizes.max() + 1) * -8.0 * _FLOOR, sizes)  # no sum reaches into the next text
+    single = np.ones(len(filled), bool)
+    for column in scores.T:
+        gain = column - own
+        after = np.cumsum(gain) - apart
+        lowest = np.minimum.accumulate(after - gain)
+        single &= np.maximum.reduceat(after - lowest, starts) <= penalty / 2
+    result[filled[single]] = main[single]
+    return result
+
+
 def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
     """The best language number of every word; texts lie one after the other and advance together."""
-    sizes = np.diff(bounds)
+    sizes, single = np.diff(bounds), one_language(scores, bounds, penalty)
+    fixed, sizes = np.repeat(single, sizes), np.where(single < 0, sizes, 0)
     order = np.argsort(-sizes, kind="stable")
     starts, sizes = bounds[:-1][order], sizes[order]
     running = np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)), side="left")  # texts longer than t words
@@ -139,7 +166,7 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float = SWITCH_PE
         at = starts[:k] + t
         later = path[at + 1]
         path[at] = np.where(switched[at + 1, later], best[at], later)
-    return path
+    return np.where(fixed < 0, path, fixed)
 
 
 def learn_languages(labelled: DataFrame, text: str, language: str) -> Model:
@@ -182,7 +209,7 @@ def identify_languages(df: DataFrame, text: Column, model: Model) -> DataFrame:
         model = shared.value
         for batch in batches:
             parts = [pd.DataFrame({"language": [], "language_share": [], "spans": []})]
-            for _, texts in chunks(batch, (8 << 20) // max(4, len(model.languages))):
+            for _, texts in chunks(batch, (16 << 20) // max(4, len(model.languages))):
                 names, shares, found, path = label_texts(texts, model)
                 new = np.ones(len(path), bool)
                 new[1:] = path[1:] != path[:-1]
