@@ -78,9 +78,10 @@ def parse_record(data: bytes, start: int) -> Record | None:
     headers = {}
     for line in data[start:head].decode("utf-8", "replace").split("\r\n")[1:]:
         name, colon, value = line.partition(":")
-        if not colon:
+        name = name.strip().lower()
+        if not colon or name in headers and name != "warc-concurrent-to":  # cut headers that run into the next record
             return None
-        headers[name.strip().lower()] = value.strip()
+        headers[name] = value.strip()
     if not headers.get("content-length", "").isdecimal():
         return None
     begin = head + 4
