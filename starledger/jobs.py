@@ -8,6 +8,8 @@ committed version matches the current source and code.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from starledger.operators import cleaning, profile, quality, reconcile
 from starledger.plans import incremental, kpis, lookups, reports, rewrites, views
 from starledger.plans.load import published, published_warehouse, store_for
 from starledger.sources import exports, fingerprints, layout
+from starledger.sources.store import workspace_root
 
 
 def _wh(spark: SparkSession, source_dir: str):
@@ -250,12 +253,12 @@ def customer_lookup(spark, source_dir):
 
 def product_lookup(spark, source_dir):
     wh = _wh(spark, source_dir)
-    first = wh.fact_sales.orderBy("sales_key").limit(1).join(wh.dim_product, "product_key")
+    first = wh.fact_sales.filter("sales_key = 1").join(wh.dim_product, "product_key")
     return lookups.product_lookup(wh, first.select("product_id").scalar())
 
 
 def _first_detail(wh):
-    return views.vw_sales_detail(wh).orderBy("sales_key").limit(1)
+    return views.vw_sales_detail(wh).filter("sales_key = 1")  # pushed down to the fact's scan
 
 
 def state_category_slice(spark, source_dir):
@@ -274,7 +277,7 @@ def state_category_totals(spark, source_dir):
 
 def order_detail_lines(spark, source_dir):
     wh = _wh(spark, source_dir)
-    first = wh.fact_sales.orderBy("sales_key").limit(1)
+    first = wh.fact_sales.filter("sales_key = 1")
     return lookups.order_detail_lines(wh, first.select("order_id").scalar())
 
 
@@ -380,6 +383,17 @@ def reconciliation_report(spark, source_dir):
     return reconcile.reconciliation_report(result.accepted, result.warehouse)
 
 
+def require_reconciled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the reconciliation report, then raise ReconciliationError if any check failed."""
+    path = f"{workspace_root(spark)}/starledger/reports/reconciliation-{uuid.uuid4().hex}"
+    reconciliation_report(spark, source_dir).write.parquet(path)
+    report = spark.read.parquet(path)
+    failed = reconcile.failed_checks(report)
+    if failed:
+        raise reconcile.ReconciliationError(f"{failed} reconciliation checks failed; see {path}")
+    return report
+
+
 def check_view_grain(spark, source_dir):
     wh = _wh(spark, source_dir)
     return reconcile.check_view_grain(wh, {n: f(wh) for n, f in views.VIEWS.items()})

@@ -85,7 +85,7 @@ def _code_digest() -> str:
 
 def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
     """Short text identifying the source tables and the load code."""
-    row = manifest_digest(source_fingerprints(spark, source_dir)).first()
+    row = manifest_digest(source_fingerprints(spark, source_dir, with_digest=False)).first()
     return f"{row['entries']}-{row['digest']}-{_code_digest()}"
 
 
@@ -219,14 +219,14 @@ def published(spark: SparkSession, source_dir: str) -> LoadResult:
     """The published warehouse of ``source_dir``, loading it when needed.
 
     A committed version whose fingerprint matches the current source and code
-    is reused; otherwise the load runs and publishes a new one.  The result is
-    remembered for the lifetime of the Spark application.
+    is reused; otherwise the load runs and publishes a new one.  The source is
+    looked at on every call, so a long session sees new deliveries.
     """
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
-    if key in _PUBLISHED:
+    fingerprint = source_fingerprint(spark, source_dir)
+    if key in _PUBLISHED and _PUBLISHED[key].fingerprint == fingerprint:
         return _PUBLISHED[key]
     store = store_for(spark, source_dir)
-    fingerprint = source_fingerprint(spark, source_dir)
     head = store.latest(fingerprint)
     if head is not None:
         result = open_version(store, head)

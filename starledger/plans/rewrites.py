@@ -1,72 +1,60 @@
-"""Hand-written query rewrites, each checked against its original form.
+"""Lookups compared with plain forms of the same questions.
 
-The originals are the straightforward SQL over the reporting views; the
-rewrites are the lookup operators: filter before grouping, project from the
-fact alone, a half-open date-key range instead of a truncated date, and a
-grouped average joined back instead of a correlated subquery.
+Every lookup takes a shortcut: it filters before it joins, reads the fact
+alone, bounds the date key, or joins a grouped sum.  The plain form works on
+the finished reporting view instead, and both must return the same rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.operators.reconcile import compare_results
 from starledger.plans import lookups
-from starledger.plans.views import register_views
+from starledger.plans.common import MONEY
+from starledger.plans.views import vw_product_performance, vw_sales_detail
 from starledger.warehouse import Warehouse
 
-FILTER_LATE = """
-SELECT state, product_category, CAST(sum(sales) AS DECIMAL(24,4)) AS total_sales,
-       CAST(sum(profit) AS DECIMAL(24,4)) AS total_profit
-FROM vw_sales_detail GROUP BY state, product_category
-HAVING state = :state AND product_category = :category
-"""
 
-WIDE_PROJECTION = """
-SELECT source_row_id, order_id, sales, profit FROM vw_sales_detail WHERE order_id = :order_id
-"""
+def all_state_category_totals(wh: Warehouse) -> DataFrame:
+    """Totals of every state and category, of which a lookup needs one."""
+    totals = [F.sum(c).cast(MONEY).alias(f"total_{c}") for c in ("sales", "profit")]
+    return vw_sales_detail(wh).groupBy("state", "product_category").agg(*totals)
 
-TRUNCATED_DATE = """
-SELECT source_row_id, sales, profit FROM vw_sales_detail
-WHERE date_trunc('MONTH', order_date) = CAST(:month AS DATE)
-"""
 
-CORRELATED_AVERAGE = """
-SELECT p.product_key, p.product_id, p.product_name, p.product_category, p.total_profit
-FROM vw_product_performance p
-WHERE p.total_profit < (SELECT avg(q.total_profit) FROM vw_product_performance q
-                        WHERE q.product_category = p.product_category)
-ORDER BY p.total_profit, p.product_key LIMIT :limit
-"""
+def members_below_average(wh: Warehouse, limit: int) -> DataFrame:
+    """Members next to the profits of their whole category, in a window over the view."""
+    category = Window.partitionBy("product_category")
+    missing = F.sum("total_profit").over(category) - F.col("total_profit") * F.count("*").over(category)
+    worst_first = ["total_profit", "product_key"]
+    return (vw_product_performance(wh).withColumn("missing", missing).where("missing > 0")
+            .sort(*worst_first).limit(limit))
 
 
 def compare_rewrites(wh: Warehouse, month: str = "2022-03-01", limit: int = 20) -> DataFrame:
-    """One row per rewrite pair: row counts, fingerprints and equality."""
-    spark = wh.fact_sales.sparkSession
-    register_views(wh)
-    first = spark.sql("SELECT state, product_category, order_id FROM vw_sales_detail "
-                      "ORDER BY sales_key LIMIT 1").collect()
-    if not first:
-        return spark.createDataFrame(
-            [], "comparison string, original_rows bigint, rewritten_rows bigint, "
-                "original_fingerprint string, rewritten_fingerprint string, "
-                "same_fingerprint boolean, same_rows boolean")
-    state, category, order_id = first[0]
-    pairs = [
-        ("filter_early", spark.sql(FILTER_LATE, args={"state": state, "category": category}),
-         lookups.state_category_totals(wh, state, category)),
-        ("narrow_projection", spark.sql(WIDE_PROJECTION, args={"order_id": order_id}),
-         lookups.order_detail_lines(wh, order_id)),
-        ("date_range_predicate", spark.sql(TRUNCATED_DATE, args={"month": dt.date.fromisoformat(month)}),
-         lookups.month_lines(wh, month)),
-        ("correlated_average_to_join", spark.sql(CORRELATED_AVERAGE, args={"limit": limit}),
-         lookups.below_average_products(wh, limit).drop("category_average_profit")),
-    ]
-    out = None
-    for name, original, rewritten in pairs:
-        row = compare_results(name, original, rewritten.select(*original.columns))
-        out = row if out is None else out.unionByName(row)
-    return out
+    """One row for each lookup: row counts, fingerprints and equality with its plain form.
+
+    The first line of the fact supplies the state, category and order to look up.
+    """
+    detail = vw_sales_detail(wh)
+    line = detail.where("sales_key = 1").first()
+    state, category, order = (line.state, line.product_category, line.order_id) if line else ("", "", "")
+    plain = {
+        "filter_early": all_state_category_totals(wh).where((F.col("state") == state)
+                                                            & (F.col("product_category") == category)),
+        "narrow_projection": detail.where(F.col("order_id") == order),
+        "date_range_predicate": detail.where(F.trunc("order_date", "month") == dt.date.fromisoformat(month)),
+        "correlated_average_to_join": members_below_average(wh, limit),
+    }
+    short = {
+        "filter_early": lookups.state_category_totals(wh, state, category),
+        "narrow_projection": lookups.order_detail_lines(wh, order),
+        "date_range_predicate": lookups.month_lines(wh, month),
+        "correlated_average_to_join": lookups.below_average_products(wh, limit).drop("category_average_profit"),
+    }
+    return reduce(DataFrame.unionByName, (compare_results(name, plain[name].select(short[name].columns), short[name])
+                                          for name in plain))

@@ -19,7 +19,7 @@ def delivery_manifest(files: DataFrame) -> DataFrame:
     return files.select("file_id", "file_name", "exported_at", "sha256")
 
 
-def file_manifest(spark: SparkSession, path: str, with_digest: bool = False,
+def file_manifest(spark: SparkSession, path: str | list[str], with_digest: bool = False,
                   glob: str | None = None) -> DataFrame:
     """(path, length, modified[, sha256]) of every file under ``path``."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
@@ -57,12 +57,14 @@ def manifest_digest(manifest: DataFrame) -> DataFrame:
                         F.coalesce(F.sum(h), F.lit(0).cast("decimal(38,0)")).alias("digest"))
 
 
-def source_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Manifest of the export deliveries plus the storage files behind the tables.
+def source_fingerprints(spark: SparkSession, source_dir: str, with_digest: bool = True) -> DataFrame:
+    """Manifest of the export deliveries plus the storage files that a load reads.
 
     One row per entry: kind ('delivery' or 'file'), key, and its fingerprint
-    text.  Comparing two of these with ``manifest_changes`` on (kind, key)
-    tells whether the source moved under a load.
+    text.  A storage file's fingerprint holds the SHA-256 of its bytes; without
+    ``with_digest`` its size and time of change stand in, and no file is opened.
+    Comparing two manifests with ``manifest_changes`` on (kind, key) tells
+    whether the source moved under a load.  Other tables in the folder do not count.
     """
     from starledger.sources.exports import export_files
 
@@ -70,8 +72,8 @@ def source_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lit("delivery").alias("kind"),
         F.col("file_id").cast("string").alias("key"),
         F.concat_ws("|", "file_name", F.col("exported_at").cast("string"), "sha256").alias("fingerprint"))
-    storage = file_manifest(spark, source_dir.rstrip("/"), glob="*.parquet").select(
-        F.lit("file").alias("kind"), F.col("path").alias("key"),
-        F.concat_ws("|", F.col("length").cast("string"),
-                    F.col("modified").cast("string")).alias("fingerprint"))
-    return deliveries.unionByName(storage)
+    folder = source_dir.rstrip("/")
+    storage = file_manifest(spark, [f"{folder}/{t}.parquet" for t in ("export_files", "order_lines")], with_digest)
+    known = [F.col(c).cast("string") for c in storage.columns if c != "path"]
+    return deliveries.unionByName(storage.select(
+        F.lit("file").alias("kind"), F.col("path").alias("key"), F.concat_ws("|", *known).alias("fingerprint")))
