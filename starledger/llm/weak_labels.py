@@ -35,7 +35,7 @@ LABELLERS = {
 GOOD, ABSTAIN, BAD = 0, 1, 2
 
 #: The linear model is trained on this many documents at most, none longer than LONGEST characters.
-SAMPLE = 4_000
+SAMPLE = 2_500
 LONGEST = 50_000
 #: Neutral n-grams added to every text, so that a few words alone decide little.
 PRIOR = 200
@@ -91,11 +91,15 @@ def fit_linear(texts: list[bytes], shares: np.ndarray, good: np.ndarray,
     properties and a constant.  Gradient descent with momentum starts from
     zero, so equal samples give equal weights.
     """
-    buckets, bounds = character_ngrams(texts)
-    cells, counts = np.unique(np.repeat(np.arange(len(texts)), np.diff(bounds)) << BITS | buckets[:bounds[-1]],
-                              return_counts=True)
-    rows, columns = cells >> BITS, cells & ((1 << BITS) - 1)
-    values = counts / (np.diff(bounds) + PRIOR)[rows]
+    parts = []
+    for first in range(0, len(texts), 100):  # few at a time: the n-grams take far more room than their counts
+        buckets, bounds = character_ngrams(texts[first:first + 100])
+        sizes = np.diff(bounds)
+        cells, counts = np.unique(np.repeat(np.arange(len(sizes)), sizes) << BITS | buckets[:bounds[-1]],
+                                  return_counts=True)
+        rows = cells >> BITS
+        parts.append((rows + first, cells & ((1 << BITS) - 1), counts / (sizes + PRIOR)[rows]))
+    rows, columns, values = map(np.concatenate, zip(*parts))
     weights, speed = np.zeros(1 << BITS), np.zeros(1 << BITS)
     own, own_speed, constant = np.zeros(shares.shape[1]), np.zeros(shares.shape[1]), 0.0
     for _ in range(steps):
@@ -127,9 +131,12 @@ def score_documents(documents: DataFrame, text: str) -> DataFrame:
     patterns = np.array([[int(v) for v in p] for p in cast["votes"]])
     share, chances = fit_labellers(patterns, cast["count"].to_numpy(float))
 
-    sample = (content.filter(F.length("text") <= LONGEST).withColumn("order", F.xxhash64("text"))
-              .orderBy("order").limit(SAMPLE).toPandas()["text"])
+    hashed = content.filter(F.length("text") <= LONGEST).withColumn("order", F.xxhash64("text"))
+    last = hashed.select("order").distinct().orderBy("order").limit(SAMPLE).agg(F.max("order")).first()[0]
+    sample = hashed.filter(F.col("order") <= last).select("text").distinct().toPandas()["text"].sort_values()
     texts = [t.encode("utf-8", "surrogatepass") for t in sample]
+    if not texts:  # none is short enough to train on
+        return documents.withColumn("quality", F.lit(0.0))
     measures = measure(texts)
     good = 1 - posterior(votes(measures), share, chances)
     model = spark.sparkContext.broadcast(fit_linear(texts, properties(measures), good))
