@@ -14,11 +14,17 @@ large sets only the first ``WORDS`` words are joined: each is equal with a
 chance of 0.4 at the limit of similarity, so all differ with a chance of
 0.6^64 = 6e-15, which is no more than a collision of hashes.
 
-**Verify.** Candidates are compared by their whole sets.  A word shared by many
-sets is not expanded to all pairs.  Its smallest members are compared with the
-others, then four times as many, and so on.  Sets already known to be connected need
-no comparison, and a set leaves once it has fewer undecided words than two
-similar sets must share, as chance meetings through a common passage soon do.
+**Verify.** Candidates are first compared by parity bits, a finer sketch with one
+bit for each part.  Its Hamming distance never exceeds the symmetric difference
+either, so no similar pair is lost, and few others remain.  Those are compared by
+their whole sets: each set with its nearest candidate, then, where that has not
+connected them, with the others.
+
+A word shared by many sets is not expanded to all pairs.  Its smallest members
+are compared with the others, then four times as many, and so on.  Sets already
+known to be connected need no comparison, and a set leaves once it has fewer
+undecided words than two similar sets must share, as chance meetings through a
+common passage soon do.
 """
 
 from __future__ import annotations
@@ -96,6 +102,23 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int = PERCENT) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
+def parity_bits(elements: np.ndarray) -> np.ndarray:
+    """How often elements fall into each of 2^k equal parts of the hash range, modulo 2; four parts an element or more."""
+    power = max(6, (4 * len(elements) - 1).bit_length())
+    counts = np.bincount((elements >> np.uint64(64 - power)).astype(np.int64), minlength=1 << power)
+    return np.packbits(counts.astype(np.uint8) & 1)
+
+
+def parity_distance(a: np.ndarray, b: np.ndarray) -> int:
+    """Parts whose parity differs, at most the symmetric difference; the longer sketch is folded to the length of the other."""
+    if len(a) < len(b):
+        a, b = b, a
+    while len(a) > len(b):
+        bits = np.unpackbits(a)
+        a = np.packbits(bits[::2] ^ bits[1::2])
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def _identity(elements: np.ndarray) -> int | None:
     """A number for the whole set; null for the empty one."""
     if not len(elements):
@@ -136,12 +159,29 @@ def _identifier(n: int):
 def _set_maker(n: int):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.astype(">u8").tobytes() for _, texts in chunks(batch.column("text")) for s in ngram_sets(texts, n)]
-            yield pa.RecordBatch.from_pydict({"node": batch.column("node"), "elements": pa.array(sets, pa.binary())})
+            sets = [s for _, texts in chunks(batch.column("text")) for s in ngram_sets(texts, n)]
+            yield pa.RecordBatch.from_pydict({
+                "node": batch.column("node"), "size": pa.array(map(len, sets), pa.int64()),
+                "bits": pa.array([parity_bits(s).tobytes() for s in sets], pa.binary()),
+                "elements": pa.array([s.astype(">u8").tobytes() for s in sets], pa.binary())})
 
     return make
 
 
+def _near(percent: int):
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = zip(batch.column("bits_a"), batch.column("bits_b"))
+            apart = np.array([parity_distance(*(np.frombuffer(x.as_buffer(), np.uint8) for x in pair)) for pair in bits],
+                             np.int64)
+            sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            kept = pa.array(apart * (100 + percent) <= sizes * (100 - percent))
+            yield pa.RecordBatch.from_pydict({"a": batch.column("a"), "b": batch.column("b"),
+                                              "apart": pa.array(apart)}).filter(kept)
+
+    return near
+
+
 def _verifier(percent: int):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,7 +230,15 @@ def link_components(df: DataFrame, key: str, text: str, n: int = NGRAM, percent:
     texts = source.mapInArrow(_identifier(n), "node long, text string")
     sets = space.save("sets", texts.join(members.select("node").distinct(), "node", "left_semi")
                       .groupBy("node").agg(F.first("text").alias("text"))
-                      .mapInArrow(_set_maker(n), "node long, elements binary"))
+                      .mapInArrow(_set_maker(n), "node long, size long, bits binary, elements binary"))
+
+    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
+        for end in "ab":
+            pairs = pairs.join(sets.select(F.col("node").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in columns)), end)
+        return pairs.select("a", "b", *(f"{c}_{end}" for c in columns for end in "ab"))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return space.save("links", with_both(pairs, "elements").mapInArrow(_verifier(percent), "a long, b long"))
 
     links, roots, leads = None, None, 1
     while not members.isEmpty():
@@ -198,11 +246,16 @@ def link_components(df: DataFrame, key: str, text: str, n: int = NGRAM, percent:
         first = members.withColumn("rank", rank).filter(F.col("rank") <= leads).select(
             "key", F.col("node").alias("a"), F.col("root").alias("root_a"))
         pairs = members.join(first, "key").filter("root != root_a").select("a", F.col("node").alias("b")).distinct()
-        found = (pairs.join(sets.toDF("a", "elements_a"), "a").join(sets.toDF("b", "elements_b"), "b")
-                 .select("a", "b", "elements_a", "elements_b").mapInArrow(_verifier(percent), "a long, b long"))
-        found = space.save("links", found)
+        near = space.save("near", with_both(pairs, "size", "bits").mapInArrow(_near(percent), "a long, b long, apart long"))
+        found = verified(near.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")).select("a", "b"))
         links = found if links is None else links.union(found)
         roots = connected_components(links, space)
+        open_pairs = (near.join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left")
+                      .filter("coalesce(root_a, a) != coalesce(root_b, b)"))
+        found = verified(open_pairs)
+        if not found.isEmpty():
+            links = links.union(found)
+            roots = connected_components(links, space)
         # The leads have met every other member of their keys.
         rest = (members.join(first.select("key", F.col("a").alias("node")), ["key", "node"], "left_anti").drop("root")
                 .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
