@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.llm.workspace import Workspace
+
 RECORDS_PER_FILE = 1_000
 _BEGIN = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 _ID = "urn:page:"
@@ -47,12 +49,17 @@ def write_archives(pages: DataFrame, path: str, key: str, url: str, payload: str
     Of rows with equal payloads of ``least_bytes`` or more, the one with the
     largest key is a response and the others revisit it.  A null payload is
     empty and a null URL is left out.  Line breaks in URLs become spaces.
+
+    Payloads that occur more than once are listed first.  Spark broadcasts that
+    list if it is small, so the pages are shuffled only where it is long.
     """
     rows = pages.select(F.col(key).alias("key"), F.regexp_replace(url, r"[\r\n]+", " ").alias("url"),
                         F.coalesce(payload, F.lit("")).alias("payload"))
     rows = rows.withColumn("digest", base32_sha1(F.col("payload")))
-    leads = rows.groupBy(F.col("digest").alias("lead_digest")).agg(F.max("key").alias("lead"))
-    rows = rows.join(leads, F.col("digest") == F.col("lead_digest"))
+    repeated = (rows.groupBy(F.col("digest").alias("lead_digest")).agg(F.max("key").alias("lead"), F.count("*").alias("n"))
+                .filter("n > 1").drop("n"))
+    leads = Workspace(pages.sparkSession, "archives").save("repeated", repeated)
+    rows = rows.join(leads, F.col("digest") == F.col("lead_digest"), "left")
     revisit = (F.octet_length("payload") >= least_bytes) & F.col("lead").isNotNull() & ~F.col("key").eqNullSafe(F.col("lead"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"),
                     F.when(revisit, "").otherwise(F.col("payload")))
