@@ -240,22 +240,26 @@ def link_components(df: DataFrame, key: str, text: str, n: int = NGRAM, percent:
     def verified(pairs: DataFrame) -> DataFrame:
         return space.save("links", with_both(pairs, "elements").mapInArrow(_verifier(percent), "a long, b long"))
 
-    links, roots, leads = None, None, 1
+    roots, leads = space.save("roots", members.select("node", F.col("node").alias("root")).limit(0)), 1
+
+    def joined(links: DataFrame) -> DataFrame:
+        """The roots after adding links; a known component takes part as a star around its root."""
+        if links.isEmpty():
+            return roots
+        return connected_components(roots.filter("node != root").toDF("a", "b").union(links), space)
+
     while not members.isEmpty():
         rank = F.row_number().over(Window.partitionBy("key").orderBy("node"))
         first = members.withColumn("rank", rank).filter(F.col("rank") <= leads).select(
             "key", F.col("node").alias("a"), F.col("root").alias("root_a"))
         pairs = members.join(first, "key").filter("root != root_a").select("a", F.col("node").alias("b")).distinct()
         near = space.save("near", with_both(pairs, "size", "bits").mapInArrow(_near(percent), "a long, b long, apart long"))
-        found = verified(near.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")).select("a", "b"))
-        links = found if links is None else links.union(found)
-        roots = connected_components(links, space)
-        open_pairs = (near.join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left")
-                      .filter("coalesce(root_a, a) != coalesce(root_b, b)"))
-        found = verified(open_pairs)
-        if not found.isEmpty():
-            links = links.union(found)
-            roots = connected_components(links, space)
+        if not near.isEmpty():
+            nearest = near.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")).select("a", "b")
+            roots = joined(verified(nearest))
+            others = (near.join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left")
+                      .filter("coalesce(root_a, a) != coalesce(root_b, b)").join(nearest, ["a", "b"], "left_anti"))
+            roots = joined(verified(others))
         # The leads have met every other member of their keys.
         rest = (members.join(first.select("key", F.col("a").alias("node")), ["key", "node"], "left_anti").drop("root")
                 .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
@@ -263,8 +267,7 @@ def link_components(df: DataFrame, key: str, text: str, n: int = NGRAM, percent:
         leads *= 4
 
     rows = rows.select("id", "size", "node")
-    if roots is not None:
-        rows = rows.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))
+    rows = rows.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))
     smallest = rows.filter("node is not null").groupBy("node").agg(F.min("id").alias("smallest"))
     return rows.join(smallest, "node", "left").select(
         F.col("id").alias(key), F.col("size").alias("n_shingles"),

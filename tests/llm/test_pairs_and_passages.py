@@ -3,8 +3,10 @@
 import random
 import re
 
+import numpy as np
+
 from starledger.llm.decontamination import contaminated, find_passages
-from starledger.llm.near_duplicates import link_components
+from starledger.llm.near_duplicates import link_components, parity_bits, parity_distance
 
 SCHEMA = "doc_id long, text string, size long, node string, n_hit string"
 
@@ -54,6 +56,16 @@ def test_components_equal_brute_force(spark):
     assert sorted(map(tuple, found)) == [(i, len(s), root[i]) for i, s in enumerate(sets)]
 
 
+def test_parity_distance_never_exceeds_the_difference():
+    r = np.random.default_rng(7)
+    for size in (1, 16, 17, 300, 5_000):
+        a = np.unique(r.integers(0, 2 ** 64, size, np.uint64))
+        for changed in (0, 1, size // 10, size):
+            b = np.unique(np.concatenate([a[changed:], r.integers(0, 2 ** 64, changed * 2, np.uint64)]))
+            apart = parity_distance(parity_bits(a), parity_bits(b))
+            assert apart <= len(np.setxor1d(a, b)) and (changed or apart == 0)
+
+
 def test_no_documents_and_repeated_rows(spark):
     assert link_components(rows_of(spark, []), "doc_id", "text").count() == 0
     twice = rows_of(spark, ["a b c"]).union(rows_of(spark, ["a b c"]))
