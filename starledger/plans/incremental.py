@@ -86,7 +86,7 @@ class MergeState:
     def commit(self, step: int, manifest: str, last) -> None:
         now = dt.datetime.now(dt.timezone.utc).isoformat()
         rec = self.spark.createDataFrame(
-            [(step, manifest, last["exported_at"], last["file_id"], now)], MERGE_COMMIT)
+            [(step, manifest, last and last["exported_at"], last and last["file_id"], now)], MERGE_COMMIT)
         rec.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{step:09d}")
 
 
@@ -140,11 +140,13 @@ def merge_new_deliveries(spark: SparkSession, source_dir: str, root: str,
         initial = exports.current_deliveries(all_files.filter(F.col("exported_at") <= F.lit(cutoff).cast("timestamp_ntz")))
         merge_step(state, 0, initial.drop("deliveries"), lines, None)
         head = state.head()
-    later = (all_files.filter(F.col("exported_at") > F.lit(cutoff).cast("timestamp_ntz"))
-             .filter((F.col("exported_at") > F.lit(head["last_exported_at"]))
-                     | ((F.col("exported_at") == F.lit(head["last_exported_at"]))
-                        & (F.col("file_id") > F.lit(head["last_file_id"]))))
-             .select("file_id", "file_name", "exported_at")
+    later = all_files.filter(F.col("exported_at") > F.lit(cutoff).cast("timestamp_ntz"))
+    if head["last_exported_at"] is not None:  # null as long as no delivery has been merged
+        # A literal made from a Python datetime would depend on the session's time zone.
+        last = F.lit(str(head["last_exported_at"])).cast("timestamp_ntz")
+        later = later.filter((F.col("exported_at") > last)
+                             | ((F.col("exported_at") == last) & (F.col("file_id") > F.lit(head["last_file_id"]))))
+    later = (later.select("file_id", "file_name", "exported_at")
              .orderBy("exported_at", "file_id").collect())
     step = head["step"]
     for group in _steps(later):

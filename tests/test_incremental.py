@@ -41,3 +41,18 @@ def test_interrupted_merge_resumes(spark, data_dir):
     stray.write.parquet(f"{root}/lines/000000001-stopped")
     resumed = incremental.merge_new_deliveries(spark, folder, root)
     assert full.exceptAll(resumed).count() == 0 and resumed.exceptAll(full).count() == 0
+
+
+def test_merge_from_nothing_in_another_time_zone(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    root = f"{workspace_root(spark)}/starledger-tests/merge-{uuid.uuid4().hex}"
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        files = exports.export_files(spark, folder)
+        incremental.merge_step(incremental.MergeState(spark, root), 0, files.limit(0), exports.order_lines(spark, folder), None)
+        merged = incremental.merge_new_deliveries(spark, folder, root, cutoff="1900-01-01 00:00:00")
+        problem = oracle.diff(merged, oracle.duck(folder), star_schema_sql.MERGE_NEW_DELIVERIES)
+        assert problem is None, problem
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
