@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from starledger.llm.features import BITS, character_ngrams, mean_value, measure
 from starledger.llm.tokens import chunks
 
-#: Trusted documents that the target multinomial is counted on, at most.
-MOST_TRUSTED = 50_000
 #: Added to every bucket's count, as a share of the mean count.
 SMOOTHING = 0.01
 #: An average n-gram may be e^-0.5 = 0.6 times as likely in trusted text as in the corpus.
@@ -44,13 +42,11 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def log_ratios(documents: DataFrame, trusted: DataFrame, key: str, text: str) -> np.ndarray:
     """The log ratio of target to raw probability for every bucket.
 
-    The target takes the trusted documents, or ``MOST_TRUSTED`` of them chosen
-    by the hash of their key; the raw counts take every document.
+    The target takes every trusted document, the raw counts every document.
     """
-    ids = (trusted.select(F.col(key).alias("trusted_id")).filter("trusted_id is not null").distinct()
-           .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(MOST_TRUSTED))
+    ids = trusted.select(F.col(key).alias("trusted_id")).filter("trusted_id is not null").distinct()
     marked = documents.select(F.col(key).alias("id"), F.col(text).alias("text")).join(
-        F.broadcast(ids), F.col("id") == F.col("trusted_id"), "left")
+        ids, F.col("id") == F.col("trusted_id"), "left")
     counts = (marked.select("text", F.col("trusted_id").isNotNull().alias("trusted"))
               .mapInPandas(_count, "bucket int, raw long, target long")
               .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
