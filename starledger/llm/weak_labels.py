@@ -34,9 +34,10 @@ LABELLERS = {
 }
 GOOD, ABSTAIN, BAD = 0, 1, 2
 
-#: The linear model is trained on this many documents at most, none longer than LONGEST characters.
+#: The linear model is trained on this many documents at most, and on this many filled n-gram buckets.
+#: A document fills 2^BITS buckets at most, so the second limit leaves room for 256 documents of any length.
 SAMPLE = 2_500
-LONGEST = 50_000
+MOST_FILLED = 256 << BITS
 #: Neutral n-grams added to every text, so that a few words alone decide little.
 PRIOR = 200
 THRESHOLD = 0.5
@@ -83,28 +84,30 @@ def posterior(patterns: np.ndarray, share: float, chances: np.ndarray) -> np.nda
     return 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500)))
 
 
-def fit_linear(texts: list[bytes], shares: np.ndarray, good: np.ndarray,
+def ngram_shares(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For every text the buckets that its n-grams fill, and the share of the n-grams in each."""
+    buckets, bounds = character_ngrams(texts)
+    for begin, end in zip(bounds[:-1], bounds[1:]):
+        counts = np.bincount(buckets[begin:end], minlength=1 << BITS)
+        filled = np.flatnonzero(counts)
+        yield filled.astype(np.uint16), (counts[filled] / (end - begin + PRIOR)).astype(np.float32)
+
+
+def fit_linear(filled: list[np.ndarray], ngrams: list[np.ndarray], shares: np.ndarray, good: np.ndarray,
                steps: int = 80) -> tuple[np.ndarray, np.ndarray, float]:
     """Logistic regression of the probability of being good.
 
-    A score is the mean weight of the text's n-grams plus the weighted
-    properties and a constant.  Gradient descent with momentum starts from
-    zero, so equal samples give equal weights.
+    A score is the mean weight of the text's n-grams, given as ``ngram_shares``,
+    plus the weighted properties and a constant.  Gradient descent with momentum
+    starts from zero, so equal samples give equal weights.
     """
-    parts = []
-    for first in range(0, len(texts), 100):  # few at a time: the n-grams take far more room than their counts
-        buckets, bounds = character_ngrams(texts[first:first + 100])
-        sizes = np.diff(bounds)
-        cells, counts = np.unique(np.repeat(np.arange(len(sizes)), sizes) << BITS | buckets[:bounds[-1]],
-                                  return_counts=True)
-        rows = cells >> BITS
-        parts.append((rows + first, cells & ((1 << BITS) - 1), counts / (sizes + PRIOR)[rows]))
-    rows, columns, values = map(np.concatenate, zip(*parts))
+    rows = np.repeat(np.arange(len(filled), dtype=np.int32), [len(f) for f in filled])
+    columns, values = np.concatenate(filled), np.concatenate(ngrams)
     weights, speed = np.zeros(1 << BITS), np.zeros(1 << BITS)
     own, own_speed, constant = np.zeros(shares.shape[1]), np.zeros(shares.shape[1]), 0.0
     for _ in range(steps):
-        scores = np.bincount(rows, values * weights[columns], len(texts)) + shares @ own + constant
-        error = (good - 1 / (1 + np.exp(-np.clip(scores, -30, 30)))) / len(texts)
+        scores = np.bincount(rows, values * weights[columns], len(filled)) + shares @ own + constant
+        error = (good - 1 / (1 + np.exp(-np.clip(scores, -30, 30)))) / len(filled)
         speed = 0.9 * speed + 500 * np.bincount(columns, values * error[rows], 1 << BITS)
         own_speed = 0.9 * own_speed + 5 * shares.T @ error
         weights, own, constant = weights + speed, own + own_speed, constant + 2 * error.sum()
@@ -131,15 +134,25 @@ def score_documents(documents: DataFrame, text: str) -> DataFrame:
     patterns = np.array([[int(v) for v in p] for p in cast["votes"]])
     share, chances = fit_labellers(patterns, cast["count"].to_numpy(float))
 
-    hashed = content.filter(F.length("text") <= LONGEST).withColumn("order", F.xxhash64("text"))
-    last = hashed.select("order").distinct().orderBy("order").limit(SAMPLE).agg(F.max("order")).first()[0]
-    sample = hashed.filter(F.col("order") <= last).select("text").distinct().toPandas()["text"].sort_values()
-    texts = [t.encode("utf-8", "surrogatepass") for t in sample]
-    if not texts:  # none is short enough to train on
-        return documents.withColumn("quality", F.lit(0.0))
-    measures = measure(texts)
-    good = 1 - posterior(votes(measures), share, chances)
-    model = spark.sparkContext.broadcast(fit_linear(texts, properties(measures), good))
+    def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first, texts in chunks(batch["text"]):
+                measures = measure(texts)
+                filled, ngrams = zip(*((f.tobytes(), n.tobytes()) for f, n in ngram_shares(texts)))
+                yield pd.DataFrame({
+                    "order": batch["order"].to_numpy()[first:first + len(texts)], "filled": filled, "ngrams": ngrams,
+                    "shares": list(properties(measures)), "good": 1 - posterior(votes(measures), share, chances)})
+
+    hashed = content.withColumn("order", F.xxhash64("text"))
+    most = F.least(F.octet_length("text") + 3, F.lit(1 << BITS))
+    heads = hashed.select("order", most.alias("filled")).distinct().orderBy("order").limit(SAMPLE).toPandas()
+    last = int(heads["order"][heads["filled"].cumsum() <= MOST_FILLED].iloc[-1])
+    sample = (hashed.filter(F.col("order") <= last).distinct()
+              .mapInPandas(prepare, "order long, filled binary, ngrams binary, shares array<double>, good double")
+              .toPandas().sort_values("order"))
+    model = spark.sparkContext.broadcast(fit_linear(
+        [np.frombuffer(f, np.uint16) for f in sample["filled"]], [np.frombuffer(n, np.float32) for n in sample["ngrams"]],
+        np.array(sample["shares"].tolist()), sample["good"].to_numpy()))
 
     @F.pandas_udf("double")
     def quality(batch: pd.Series) -> pd.Series:
