@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from starledger.llm.tokens import chunks
 
-#: Texts that each language is learned from, at most, and their greatest length.
+#: Texts that each language is learned from, at most.  Those of up to LONGEST characters come first;
+#: longer ones follow while the language has no more than MOST_CHARACTERS in all.
 SAMPLE = 400
 LONGEST = 20_000
+MOST_CHARACTERS = 1_000_000
 UNKNOWN = "und"
 SWITCH_PENALTY = 12.0
 _BITS = 15
@@ -170,12 +172,18 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float = SWITCH_PE
 
 
 def learn_languages(labelled: DataFrame, text: str, language: str) -> Model:
-    """Fit a model on at most ``SAMPLE`` texts of each language, chosen by the hash of the text."""
-    rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language"))
-    rows = rows.filter(F.col("language").isNotNull() & F.length("text").between(1, LONGEST))
-    order = Window.partitionBy("language").orderBy(F.xxhash64("text"))
-    chosen = (rows.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE)
-              .select("text", "language").toPandas().sort_values(["language", "text"]))
+    """Fit a model on at most ``SAMPLE`` texts of each language, chosen by the hash of the text.
+
+    Texts over ``LONGEST`` characters are taken, the shortest first, where a language has few others; at
+    least one text of each language is.
+    """
+    rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language"), F.length(text).alias("size"))
+    rows = rows.filter("language is not null and size > 0")
+    order = Window.partitionBy("language").orderBy(F.greatest("size", F.lit(LONGEST)), F.xxhash64("text"))
+    total = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    fits = (F.col("place") == 1) | (F.col("size") <= LONGEST) | (F.col("total") <= MOST_CHARACTERS)
+    chosen = (rows.withColumns({"place": F.row_number().over(order), "total": total})
+              .filter((F.col("place") <= SAMPLE) & fits).select("text", "language").toPandas().sort_values(["language", "text"]))
     return fit(chosen["text"].tolist(), chosen["language"].tolist())
 
 
