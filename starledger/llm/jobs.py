@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm.decontamination import contaminated, find_passages
+from starledger.llm.fill_middle import fill_in_middle, restore
+from starledger.llm.hard_negatives import mine_hard_negatives
 from starledger.llm.importance import judge_documents
 from starledger.llm.languages import identify_languages, learn_languages
 from starledger.llm.mixing import mix_sources
 from starledger.llm.near_duplicates import link_components
 from starledger.llm.sharding import assign_shards
+from starledger.llm.top_vectors import top_matches
 from starledger.llm.toxicity import learn_toxicity, score_toxicity
+from starledger.llm.vectors import scaled_vector
 from starledger.llm.warc import read_archives, resolve_pages, write_archives
 from starledger.llm.weak_labels import THRESHOLD, score_documents
 from starledger.llm.workspace import Workspace
@@ -21,6 +25,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SHARDS = 40
 ARCHIVE_DATE = "2024-01-01T00:00:00Z"
 SOURCE_WEIGHTS = [3, 1, 2]
+#: Embeddings are compared as whole numbers of 1/256.
+VECTOR_SCALE = 256
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -108,3 +114,30 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages, path = table(spark, folder, "pages"), Workspace(spark, "archives").folder("pages")
     write_archives(pages, path, "page_id", "url", "html", ARCHIVE_DATE)
     return resolve_pages(read_archives(spark, path), pages.schema["page_id"].dataType.simpleString())
+
+
+def rearrange_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for learning to fill in its middle, as digests of the result and of the text restored from it."""
+    arranged = fill_in_middle(table(spark, folder, "documents").select("doc_id", "text"), F.col("doc_id"), F.col("text"))
+    return arranged.select(
+        "doc_id", F.col("units").alias("n"), "form", F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"), F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def embedding_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings as whole numbers; null where a component is missing or not finite."""
+    return table(spark, folder, "embeddings").select("vec_id", "label", scaled_vector(F.col("embedding"), VECTOR_SCALE).alias("vector"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding."""
+    vectors = embedding_vectors(spark, folder)
+    return top_matches(vectors.filter("vec_id % 50 = 0"), vectors, "vec_id", "vector", 5)
+
+
+def mine_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; a seventh of the labels are moved on by one, as wrong labels to mine against."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = embedding_vectors(spark, folder).withColumn("label", moved)
+    return mine_hard_negatives(vectors.filter("vec_id % 100 = 0"), vectors, "vec_id", "label", "vector")
