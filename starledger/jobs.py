@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from starledger.operators import acceptance as acc
 from starledger.operators import cleaning, profile, quality, reconcile
-from starledger.plans import incremental, kpis, lookups, reports, rewrites, views
-from starledger.plans.load import published, published_warehouse, store_for
+from starledger.plans import history, incremental, kpi_functions, kpis, lookups, reports, rewrites, views
+from starledger.plans.load import publish_load, published, published_warehouse, store_for
 from starledger.sources import exports, fingerprints, layout
-from starledger.sources.store import workspace_root
+from starledger.sources.store import WarehouseStore, workspace_root
 
 
 def _wh(spark: SparkSession, source_dir: str):
@@ -235,6 +235,54 @@ def kpi_by_period(spark, source_dir):
     return kpis.kpi_by_period(_wh(spark, source_dir), exports.kpi_requests(spark, source_dir))
 
 
+def kpi_routines_in_sql(spark, source_dir):
+    """KPIs overall and per year, quarter and month, through the routines' SQL functions."""
+    return kpi_functions.kpi_overview(_wh(spark, source_dir))
+
+
+# -- versions of the warehouse ------------------------------------------------
+
+def new_store(spark: SparkSession, purpose: str) -> WarehouseStore:
+    """A store in a folder of its own, below the shared workspace."""
+    return WarehouseStore(spark, f"{workspace_root(spark)}/starledger/{purpose}/{uuid.uuid4().hex}")
+
+
+def create_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create an empty warehouse, load it and create it afresh; the rows of each table at every opening."""
+    store, counts = new_store(spark, "created"), []
+
+    def open_and_count() -> None:
+        wh = store.open_latest()
+        counts.append({name: df.count() for name, df in wh.tables().items()})
+
+    store.create()
+    open_and_count()
+    publish_load(spark, exports.export_files(spark, source_dir), exports.order_lines(spark, source_dir), store, source_dir)
+    open_and_count()
+    store.create()
+    open_and_count()
+    tables = [(name, [f"{c} {kind}" for c, kind in df.dtypes], *(c[name] for c in counts))
+              for name, df in store.open_latest().tables().items()]
+    return spark.createDataFrame(tables, "table_name string, columns array<string>, created_rows bigint, "
+                                         "loaded_rows bigint, recreated_rows bigint")
+
+
+def _history(spark: SparkSession, source_dir: str) -> history.History:
+    return history.load_history(exports.export_files(spark, source_dir), exports.order_lines(spark, source_dir),
+                                exports.read_table(spark, source_dir, "warehouse_loads"), new_store(spark, "history"))
+
+
+def monthly_restatements(spark, source_dir):
+    """The order months that each published version of the warehouse restated."""
+    return history.monthly_restatements(_history(spark, source_dir))
+
+
+def kpi_requests_answered_at(spark, source_dir):
+    """KPI requests answered from the version that was published when their batch was asked."""
+    return history.kpi_requests_answered_at(_history(spark, source_dir),
+                                            exports.read_table(spark, source_dir, "kpi_batch_requests"))
+
+
 # -- lookups ----------------------------------------------------------------
 # Lookups without a stated default use the values of the warehouse's first
 # fact line, so they always hit existing data.

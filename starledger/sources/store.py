@@ -101,8 +101,10 @@ class WarehouseStore:
             raise FileNotFoundError(f"no committed warehouse under {self.root}")
         return self.open(head["version"], head["rows"])
 
-
-def create_warehouse(spark: SparkSession) -> Warehouse:
-    """Five empty tables with the warehouse schemas, for a first run."""
-    tables = {n: spark.createDataFrame([], s) for n, s in TABLES.items()}
-    return Warehouse(**tables, rows={n: 0 for n in TABLES})
+    def create(self) -> Warehouse:
+        """Commit a version whose five tables are empty, and open it."""
+        version, rows = self.new_version(), dict.fromkeys(TABLES, 0)
+        for name, schema in TABLES.items():
+            self.write(version, name, self.spark.createDataFrame([], schema), schema)
+        self.commit(version, "created", rows)
+        return self.open(version, rows)
