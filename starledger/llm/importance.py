@@ -43,10 +43,12 @@ def log_ratios(documents: DataFrame, trusted: DataFrame, key: str, text: str) ->
     """The log ratio of target to raw probability for every bucket.
 
     The target takes every trusted document, the raw counts every document.
+    The documents are shuffled to the trusted keys once, at every size: a plan
+    that depends on how many keys fit into memory would be harder to foresee.
     """
     ids = trusted.select(F.col(key).alias("trusted_id")).filter("trusted_id is not null").distinct()
     marked = documents.select(F.col(key).alias("id"), F.col(text).alias("text")).join(
-        ids, F.col("id") == F.col("trusted_id"), "left")
+        ids.hint("merge"), F.col("id") == F.col("trusted_id"), "left")
     counts = (marked.select("text", F.col("trusted_id").isNotNull().alias("trusted"))
               .mapInPandas(_count, "bucket int, raw long, target long")
               .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())

@@ -16,8 +16,6 @@ from __future__ import annotations
 
 import hashlib
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +32,18 @@ def ring_points(n_shards: int, virtual_nodes: int = VIRTUAL_NODES) -> list[tuple
     return sorted((position(s, v), s) for s in range(n_shards) for v in range(virtual_nodes))
 
 
+def arc_of(position: Column, points: list[int]) -> Column:
+    """The index of the first of the sorted ``points`` at or after ``position``, and 0 beyond the last.
+
+    A binary search that adds up halving steps as long as the point before the new place is smaller.
+    """
+    steps = [1 << i for i in reversed(range(len(points).bit_length()))]
+    places = F.lit(points)
+    before = F.aggregate(F.lit(steps), F.lit(0), lambda at, step: at + F.when(
+        F.get(places, at + step - 1) < position, step).otherwise(0))
+    return before % len(points)
+
+
 def walk_ring(counts: dict[int, int], owners: list[int], n_shards: int) -> list[tuple[int, int, int, int, int]]:
     """Give the rows of every arc to shards with room.
 
@@ -75,18 +85,12 @@ def assign_shards(df: DataFrame, key: str, n_shards: int, spread: Column | None
     are replaced.
     """
     points = ring_points(n_shards, virtual_nodes)
-    positions = np.array([p for p, _ in points])
-
-    @F.pandas_udf("int")
-    def arc(position: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(positions, position.to_numpy()) % len(positions), dtype="int32")
-
     df = df.drop("shard", "slot")
     row = F.struct(*(F.col(f"`{c}`") for c in df.columns))
     spread = F.xxhash64(*(F.col(f"`{c}`") for c in df.columns)) if spread is None else spread
     placed = df.select(row.alias("row"), spread.alias("spread"),
                        F.when(F.col(key).isNull(), spread).otherwise(F.xxhash64(key)).alias("position"))
-    placed = placed.withColumn("arc", arc("position"))
+    placed = placed.withColumn("arc", arc_of(F.col("position"), [p for p, _ in points]))
 
     counts = {r["arc"]: r["count"] for r in placed.groupBy("arc").count().collect()}  # one row per ring point
     runs = walk_ring(counts, [s for _, s in points], n_shards)

@@ -1,11 +1,12 @@
 """Balance, stability and odd rows of sharding and source mixing."""
 
+import bisect
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 from starledger.llm.mixing import mix_sources
-from starledger.llm.sharding import assign_shards
+from starledger.llm.sharding import arc_of, assign_shards
 
 SCHEMA = "doc_id long, source string, words int, shard string, size string, copies string"
 
@@ -73,3 +74,9 @@ def test_mix_meets_its_targets(spark):
 def test_nothing_to_mix(spark):
     assert mix_sources(table(spark, []), "source", F.col("words"), [1]).count() == 0
     assert mix_sources(table(spark, [(1, "a", None)]), "source", F.col("words"), [1]).first().copies == 0
+
+
+def test_arcs_equal_a_plain_search(spark):
+    for points in ([5], [-9, 0, 3], sorted({hash(i * 7919) % 997 for i in range(100)})):
+        found = spark.range(-20, 1010).select("id", arc_of(F.col("id"), points)).collect()
+        assert all(arc == bisect.bisect_left(points, p) % len(points) for p, arc in found)
