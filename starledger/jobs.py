@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from starledger.operators import acceptance as acc
 from starledger.operators import cleaning, profile, quality, reconcile
-from starledger.plans import history, incremental, kpi_functions, kpis, lookups, reports, rewrites, views
+from starledger.plans import (
+    behaviour, delivery_status, history, incremental, kpi_functions, kpis, lookups, reports, rewrites, views)
+from starledger.plans import business_report as findings
 from starledger.plans.load import publish_load, published, published_warehouse, store_for
 from starledger.sources import exports, fingerprints, layout
 from starledger.sources.store import WarehouseStore, workspace_root
@@ -198,6 +200,25 @@ def loss_share_by_product(spark, source_dir):
     return reports.loss_share_by_product(_wh(spark, source_dir))
 
 
+def products_bought_together(spark, source_dir):
+    return behaviour.products_bought_together(_wh(spark, source_dir))
+
+
+def customer_retention(spark, source_dir):
+    return behaviour.customer_retention(_wh(spark, source_dir))
+
+
+def business_report(spark, source_dir):
+    return findings.business_report(_wh(spark, source_dir))
+
+
+def order_lines_by_status(spark, source_dir):
+    """Write the status of every delivery, then count the lines of all deliveries by order month and status."""
+    lines = exports.order_lines(spark, source_dir)
+    deliveries = delivery_status.write_delivery_status(exports.export_files(spark, source_dir), lines, new_store(spark, "status"))
+    return delivery_status.order_lines_by_status(lines, deliveries)
+
+
 # -- views ------------------------------------------------------------------
 
 def vw_sales_detail(spark, source_dir):
