@@ -8,6 +8,7 @@ committed version matches the current source and code.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from starledger.operators import cleaning, profile, quality, reconcile
 from starledger.plans import (
     behaviour, delivery_status, history, incremental, kpi_functions, kpis, lookups, reports, rewrites, views)
 from starledger.plans import business_report as findings
-from starledger.plans.load import publish_load, published, published_warehouse, store_for
+from starledger.plans.load import code_digest, publish_load, published, published_warehouse, store_for
 from starledger.sources import exports, fingerprints, layout
 from starledger.sources.store import WarehouseStore, workspace_root
 
@@ -488,7 +489,10 @@ def source_fingerprints(spark, source_dir):
 
 
 def merge_new_deliveries(spark, source_dir, cutoff: str = "2022-01-01 00:00:00"):
-    """Warehouse loaded up to the cutoff, then brought up to date by merges."""
-    store = store_for(spark, source_dir)
-    root = f"{store.root}/merges/{store.new_version()}"
-    return incremental.merge_new_deliveries(spark, source_dir, root, cutoff)
+    """Warehouse loaded up to the cutoff, then brought up to date by merges.
+
+    Its folder stays the same for a source and a cutoff, so a run after a stop
+    goes on where the last one committed, and later runs merge only what is new.
+    """
+    tag = hashlib.sha1(f"{cutoff} {code_digest()}".encode()).hexdigest()[:16]
+    return incremental.merge_new_deliveries(spark, source_dir, f"{store_for(spark, source_dir).root}/merges/{tag}", cutoff)

@@ -63,10 +63,10 @@ class LoadResult:
 
 
 # Modules whose code decides what a load publishes.
-_LOAD_CODE = ["functions", "operators", "sources", "schema.py", "warehouse.py", "plans/load.py"]
+_LOAD_CODE = ["functions", "operators", "sources", "schema.py", "warehouse.py", "plans/load.py", "plans/incremental.py"]
 
 
-def _code_digest() -> str:
+def code_digest() -> str:
     """Digest of the load code, so a stored version is reused only by code that
     would publish the same tables."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -86,7 +86,7 @@ def _code_digest() -> str:
 def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
     """Short text identifying the source tables and the load code."""
     row = manifest_digest(source_fingerprints(spark, source_dir, with_digest=False)).first()
-    return f"{row['entries']}-{row['digest']}-{_code_digest()}"
+    return f"{row['entries']}-{row['digest']}-{code_digest()}"
 
 
 def store_for(spark: SparkSession, source_dir: str) -> WarehouseStore:
