@@ -9,10 +9,10 @@ in which two sketches differ never exceeds the symmetric difference of the sets.
 ``(1 - J) / (1 + J) * (a + b)`` elements.  Sets of similar size (a size band)
 use the same P, chosen so that a set fills more words than can differ; at least
 one filled word is then equal, and documents meet in an equi-join on it.  A set
-that happens to fill too few words is also joined on its single elements.  Of
-large sets only the first ``WORDS`` words are joined: each is equal with a
-chance of 0.4 at the limit of similarity, so all differ with a chance of
-0.6^64 = 6e-15, which is no more than a collision of hashes.
+that happens to fill too few words is also joined on its single elements.  By
+default only the first ``WORDS`` words of large sets are joined: each is equal
+with a chance of 0.4 at the limit of similarity, so a link can be lost with a
+chance of about 1e-8.  With ``words=None`` all are joined, and none can.
 
 **Verify.** Candidates are first compared by parity bits, a finer sketch with one
 bit for each part.  Its Hamming distance never exceeds the symmetric difference
@@ -20,8 +20,10 @@ either, so no similar pair is lost, and few others remain.  Those are compared b
 their whole sets: each set with its nearest candidate, then, where that has not
 connected them, with the others.
 
-A word shared by many sets is not expanded to all pairs.  Its smallest members
-are compared with the others, then four times as many, and so on.  Sets already
+A word shared by many sets is not expanded to all pairs.  One of its sets is
+compared with the others, then four times as many, and so on, beginning with
+those whose words are shared most: the original of many copies comes first and
+links them at once, even if the copies don't resemble each other.  Sets already
 known to be connected need no comparison, and a set leaves once it has fewer
 undecided words than two similar sets must share, as chance meetings through a
 common passage soon do.
@@ -56,7 +58,7 @@ def bands(size: int, percent: int) -> list[int]:
     return [top, max(top + 1, top * 3 // 2)] if size * 100 // percent > top else [top]
 
 
-def join_keys(elements: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def join_keys(elements: np.ndarray, percent: int = PERCENT, words: int | None = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys on which a set (sorted distinct hashes) meets similar sets.
 
     Keys come in kinds (second array): the words of each size band's sketch and,
@@ -66,17 +68,18 @@ def join_keys(elements: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray,
     size, found = len(elements), []
     for band, top in enumerate(bands(size, percent) if size else []):
         parts = top if top <= _SMALL else -(-top // 3)
-        ends = np.arange(1, min(parts, WORDS) + 1) * (2.0 ** 64 / parts)
+        joined = min(parts, words or parts)
+        ends = np.arange(1, joined + 1) * (2.0 ** 64 / parts)
         cuts = np.searchsorted(elements, ends[ends < 2.0 ** 64].astype(np.uint64))
         cuts = np.concatenate([[0], cuts, np.full(len(ends) - len(cuts), size)])
         filled = np.flatnonzero(np.diff(cuts))
         salt = np.uint64(top * 1_000_003)
         if len(filled):
-            words = np.bitwise_xor.reduceat(mix(elements[:cuts[-1]]), cuts[:-1][filled])
+            sketch = np.bitwise_xor.reduceat(mix(elements[:cuts[-1]]), cuts[:-1][filled])
             differ = (100 - percent) * (size + min(top, size * 100 // percent)) // (100 + percent)
-            least = SHARED if parts > WORDS else max(1, len(filled) - differ)
-            found.append((mix(words + salt * (filled.astype(np.uint64) + np.uint64(1))), 2 * band, least))
-            if parts <= WORDS and len(filled) <= differ:
+            least = SHARED if parts > joined else max(1, len(filled) - differ)
+            found.append((mix(sketch + salt * (filled.astype(np.uint64) + np.uint64(1))), 2 * band, least))
+            if parts == joined and len(filled) <= differ:
                 found.append((mix(elements ^ mix(np.array([salt]))), 2 * band + 1, size - differ))
     if not found:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
@@ -127,13 +130,13 @@ def _identity(elements: np.ndarray) -> int | None:
     return int(mix(np.array([total]))[0].astype(np.int64))
 
 
-def _sketcher(n: int, percent: int):
+def _sketcher(n: int, percent: int, words: int | None):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, sizes, keys, kinds, shared = [], [], [], [], []
             for _, texts in chunks(batch.column("text")):
                 for elements in ngram_sets(texts, n):
-                    own, kind, least = join_keys(elements, percent)
+                    own, kind, least = join_keys(elements, percent, words)
                     nodes.append(_identity(elements))
                     sizes.append(len(elements))
                     keys.append(own.astype(np.int64))
@@ -194,17 +197,22 @@ def _verifier(percent: int):
 
 
 def _undecided(members: DataFrame) -> DataFrame:
-    """Members of keys that still hold several components, if they have enough such keys."""
-    by_key = Window.partitionBy("key")
+    """Members of keys that still hold several components, if they have enough such keys.
+
+    ``weight`` counts the members of all keys of a set.
+    """
+    by_key, by_set = Window.partitionBy("key"), Window.partitionBy("node", "kind")
     for _ in range(2):
-        members = (members.withColumn("low", F.min("root").over(by_key)).withColumn("high", F.max("root").over(by_key))
-                   .filter("low < high").drop("low", "high"))
-        members = (members.withColumn("undecided", F.count("*").over(Window.partitionBy("node", "kind")))
-                   .filter("undecided >= shared").drop("undecided"))
+        members = members.drop("weight").withColumns({
+            "low": F.min("root").over(by_key), "high": F.max("root").over(by_key), "size": F.count("*").over(by_key)})
+        members = members.filter("low < high").withColumns({
+            "undecided": F.count("*").over(by_set), "weight": F.sum("size").over(by_set)})
+        members = members.filter("undecided >= shared").drop("low", "high", "size", "undecided")
     return members
 
 
-def link_components(df: DataFrame, key: str, text: str, n: int = NGRAM, percent: int = PERCENT) -> DataFrame:
+def link_components(df: DataFrame, key: str, text: str, n: int = NGRAM, percent: int = PERCENT,
+                    words: int | None = WORDS) -> DataFrame:
     """Group rows whose texts are linked, directly or through others.
 
     Two rows are linked if their sets of distinct word n-grams have a Jaccard
@@ -212,14 +220,16 @@ def link_components(df: DataFrame, key: str, text: str, n: int = NGRAM, percent:
     word sequence as the only element.  Returns for every row ``key``,
     ``n_shingles`` (size of the set) and ``component_id``, the smallest key of
     its component.  Null and empty texts have no elements and link with nothing,
-    so they keep their own key.  Rows with null keys take part; a component of
+    so they keep their own key.  ``words`` limits the sketch words on which large
+    sets are joined; None makes sure of every link at about four times the
+    shuffle.  Rows with null keys take part; a component of
     such rows alone has a null id.  Repeated keys are separate rows.
     """
     space = Workspace(df.sparkSession, "near-duplicates")
     source = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
     rows = space.save("sketches", source.mapInArrow(
-        _sketcher(n, percent), f"id {id_type}, size long, node long, keys array<long>, kinds array<int>, shared array<int>"))
+        _sketcher(n, percent, words), f"id {id_type}, size long, node long, keys array<long>, kinds array<int>, shared array<int>"))
 
     sketches = rows.filter("node is not null").groupBy("node").agg(
         *(F.first(c).alias(c) for c in ("keys", "kinds", "shared")))
@@ -249,7 +259,7 @@ def link_components(df: DataFrame, key: str, text: str, n: int = NGRAM, percent:
         return connected_components(roots.filter("node != root").toDF("a", "b").union(links), space)
 
     while not members.isEmpty():
-        rank = F.row_number().over(Window.partitionBy("key").orderBy("node"))
+        rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("weight"), "node"))
         first = members.withColumn("rank", rank).filter(F.col("rank") <= leads).select(
             "key", F.col("node").alias("a"), F.col("root").alias("root_a"))
         pairs = members.join(first, "key").filter("root != root_a").select("a", F.col("node").alias("b")).distinct()

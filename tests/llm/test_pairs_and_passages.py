@@ -105,3 +105,23 @@ def test_passages_equal_brute_force(spark):
 def test_empty_benchmark_matches_nothing(spark):
     empty = spark.createDataFrame([], "item_id int, text string")
     assert [r.n_hit for r in find_passages(rows_of(spark, ["a b"]), "text", empty, "item_id", "text").collect()] == [0]
+
+
+def test_copies_that_resemble_only_their_original(spark):
+    # Made-up texts: 60 copies of one long text, each with 60 other words replaced.
+    pick = random.Random(3)
+    original = [f"w{i}" for i in range(700)]
+    texts = [" ".join(original)]
+    for copy in range(60):
+        words = list(original)
+        for start in pick.sample(range(0, 700, 10), 6):
+            words[start:start + 10] = [f"c{copy}-{start + i}" for i in range(10)]
+        texts.append(" ".join(words))
+    sets = [shingles(t) for t in texts]
+    assert all(100 * len(sets[0] & s) >= 75 * len(sets[0] | s) for s in sets)
+    assert sum(100 * len(a & b) >= 75 * len(a | b) for a in sets[1:] for b in sets[1:]) < 200
+    unrelated = " ".join(original[:100] + [f"u{i}" for i in range(600)])
+    rows = rows_of(spark, [unrelated, *texts])
+    for words in (64, None):
+        found = {r["doc_id"]: r["component_id"] for r in link_components(rows, "doc_id", "text", words=words).collect()}
+        assert found == {0: 0} | dict.fromkeys(range(1, 62), 1)
