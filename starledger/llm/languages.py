@@ -88,8 +88,10 @@ def find_letters(texts: list[bytes]) -> Letters:
 
 
 def fit(texts: list[str], languages: list[str]) -> Model:
-    """Learn trigram frequencies and scripts of each language from labelled texts."""
+    """Learn trigram frequencies and scripts of each language from labelled texts; without any, a model without languages."""
     names = sorted(set(languages))
+    if not names:
+        return Model([], np.zeros((1 << _BITS, 0), np.float32), np.zeros((len(SCRIPTS) + 2, 0), bool))
     counts = np.full((1 << _BITS, len(names)), 0.05)
     written = np.zeros((len(SCRIPTS) + 2, len(names)))
     number = np.array([names.index(n) for n in languages], int)
@@ -175,7 +177,7 @@ def learn_languages(labelled: DataFrame, text: str, language: str) -> Model:
     """Fit a model on at most ``SAMPLE`` texts of each language, chosen by the hash of the text.
 
     Texts over ``LONGEST`` characters are taken, the shortest first, where a language has few others; at
-    least one text of each language is.
+    least one text of each language is.  Without labelled texts the model has no languages.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language"), F.length(text).alias("size"))
     rows = rows.filter("language is not null and size > 0")

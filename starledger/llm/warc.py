@@ -83,7 +83,8 @@ def parse_record(data: bytes, start: int) -> Record | None:
     if head < 0 or not re.match(rb"WARC/1\.[01]\r\n", data[start:start + 10]):
         return None
     headers = {}
-    for line in data[start:head].decode("utf-8", "replace").split("\r\n")[1:]:
+    unfolded = re.sub(r"\r\n[ \t]+", " ", data[start:head].decode("utf-8", "replace"))
+    for line in unfolded.split("\r\n")[1:]:
         name, colon, value = line.partition(":")
         name = name.strip().lower()
         if not colon or name in headers and name != "warc-concurrent-to":  # cut headers that run into the next record
@@ -99,7 +100,8 @@ def parse_record(data: bytes, start: int) -> Record | None:
     payload = block.partition(b"\r\n\r\n")[2] if headers.get("content-type", "").startswith("application/http") else block
     digest = headers.get("warc-payload-digest", "")
     if digest.startswith("sha1:") and headers.get("warc-type") != "revisit":
-        if base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest[5:]:
+        found = hashlib.sha1(payload).digest()
+        if digest[5:].upper() not in (base64.b32encode(found).decode(), found.hex().upper()):
             return None
     return Record(end + 4, headers, payload)
 

@@ -1,5 +1,6 @@
 """Exact round trips of formatted chats and of web archives, damaged ones included."""
 
+import base64
 import gzip
 import hashlib
 
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 
 from starledger.llm.chat import END, START, digest_chats, format_chat, format_turn, read_turn
 from starledger.llm.chat import PARTS
-from starledger.llm.warc import read_archives, resolve_pages, salvage, write_archives
+from starledger.llm.warc import parse_record, read_archives, resolve_pages, salvage, write_archives
 
 # Made-up texts, rich in pieces of control strings.
 PIECES = st.lists(st.sampled_from(["<", "|", "\\", "<|", "<|im_end|>", "<|im_start|>", "n", "\n", "é", ">"])).map("".join)
@@ -76,3 +77,13 @@ def test_damage_costs_only_the_damaged_records(spark, tmp_path):
     assert [(a, b) for a, b, record in found if not record] == [
         (starts[1], starts[3]), (starts[4], starts[5]), (starts[6], starts[7]), (starts[8], starts[9])]
     assert list(salvage(b"")) == []
+
+
+def test_digests_in_any_spelling_and_folded_headers():
+    payload = b"made up"
+    sha = hashlib.sha1(payload).digest()
+    for digest in (sha.hex(), sha.hex().upper(), base64.b32encode(sha).decode(), base64.b32encode(sha).decode().lower()):
+        head = f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: a\r\n b\r\nWARC-Payload-Digest: sha1:{digest}\r\nContent-Length: 7"
+        record = parse_record(head.encode() + b"\r\n\r\n" + payload + b"\r\n\r\n", 0)
+        assert record.payload == payload and record.headers["warc-target-uri"] == "a b"
+        assert parse_record(head.encode() + b"\r\n\r\nchanged\r\n\r\n", 0) is None
