@@ -12,9 +12,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starledger.operators import acceptance as acc
 from starledger.operators import cleaning, profile, quality, reconcile
 from starledger.plans import (
     behaviour, delivery_status, history, incremental, kpi_functions, kpis, lookups, reports, rewrites, views)
