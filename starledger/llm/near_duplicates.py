@@ -7,12 +7,19 @@ in which two sketches differ never exceeds the symmetric difference of the sets.
 
 **Join.** Sets of a and b elements with Jaccard similarity J differ in at most
 ``(1 - J) / (1 + J) * (a + b)`` elements.  Sets of similar size (a size band)
-use the same P, chosen so that a set fills more words than can differ; at least
-one filled word is then equal, and documents meet in an equi-join on it.  A set
-that happens to fill too few words is also joined on its single elements.  By
-default only the first ``WORDS`` words of large sets are joined: each is equal
-with a chance of 0.4 at the limit of similarity, so a link can be lost with a
-chance of about 1e-8.  With ``words=None`` all are joined, and none can.
+use the same P, so that more words are filled than can differ, and documents
+meet in an equi-join on the words that are equal.  A set that happens to fill too
+few words is also joined on its single elements.
+
+The join has two steps.  The first sorts out sets that no other resembles: it takes
+one part an element and by default only the first ``WORDS`` parts.  How many of
+those can differ is bounded by six standard deviations, so a link right at the
+limit of similarity can be lost with a chance of about 1e-8; with ``words=None``
+all parts are taken, and none can.  The second step joins the remaining sets on all
+words of a finer sketch.  Two similar sets share more than half of these, so a set
+leaves if others have too few of its words, and each may leave out its most
+frequent ones and still meet the other on the rest.  Texts that merely quote the
+same passage, or are half rewritten, are thus hardly ever compared.
 
 **Verify.** Candidates are first compared by parity bits, a finer sketch with one
 bit for each part.  Its Hamming distance never exceeds the symmetric difference
@@ -21,7 +28,7 @@ their whole sets: each set with its nearest candidate, then, where that has not
 connected them, with the others.
 
 A word shared by many sets is not expanded to all pairs.  One of its sets is
-compared with the others, then four times as many, and so on, beginning with
+compared with the others, then eight times as many, and so on, beginning with
 those whose words are shared most: the original of many copies comes first and
 links them at once, even if the copies don't resemble each other.  Sets already
 known to be connected need no comparison, and a set leaves once it has fewer
@@ -31,6 +38,7 @@ common passage soon do.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,10 +52,11 @@ from starledger.llm.workspace import Workspace
 
 NGRAM = 5
 PERCENT = 75
-WORDS = 64
-#: Equal words that two linked sets share at least (but for a chance of 1e-8), where only the first WORDS are joined.
-SHARED = 6
-_SMALL = 24
+WORDS = 96
+#: Parts an element in the finer sketch.
+FINE = 4
+#: Words on which two similar sets still meet after their most frequent ones are left out, if they share as many.
+MEETINGS = 4
 
 
 def bands(size: int, percent: int) -> list[int]:
@@ -58,29 +67,35 @@ def bands(size: int, percent: int) -> list[int]:
     return [top, max(top + 1, top * 3 // 2)] if size * 100 // percent > top else [top]
 
 
-def join_keys(elements: np.ndarray, percent: int = PERCENT, words: int | None = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def join_keys(elements: np.ndarray, percent: int = PERCENT, words: int | None = WORDS,
+              density: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys on which a set (sorted distinct hashes) meets similar sets.
 
     Keys come in kinds (second array): the words of each size band's sketch and,
     where too few are filled, the single elements.  The third array says how many
-    keys of its kind a key's set shares at least with any similar set.
+    keys of its kind a key's set shares at least with any similar set.  A sketch has
+    ``density`` parts an element, of which the first ``words`` are used.
     """
     size, found = len(elements), []
     for band, top in enumerate(bands(size, percent) if size else []):
-        parts = top if top <= _SMALL else -(-top // 3)
+        parts = top * density
         joined = min(parts, words or parts)
         ends = np.arange(1, joined + 1) * (2.0 ** 64 / parts)
         cuts = np.searchsorted(elements, ends[ends < 2.0 ** 64].astype(np.uint64))
         cuts = np.concatenate([[0], cuts, np.full(len(ends) - len(cuts), size)])
         filled = np.flatnonzero(np.diff(cuts))
         salt = np.uint64(top * 1_000_003)
+        apart = differ = (100 - percent) * (size + min(top, size * 100 // percent)) // (100 + percent)
+        if joined < parts:
+            # Most filled words differ if the other set is a part of this one.
+            chance = 1 - math.exp(-(100 - percent) / 100 * size / parts)
+            differ = min(apart, math.ceil(joined * chance + 6 * math.sqrt(joined * chance * (1 - chance))))
         if len(filled):
             sketch = np.bitwise_xor.reduceat(mix(elements[:cuts[-1]]), cuts[:-1][filled])
-            differ = (100 - percent) * (size + min(top, size * 100 // percent)) // (100 + percent)
-            least = SHARED if parts > joined else max(1, len(filled) - differ)
-            found.append((mix(sketch + salt * (filled.astype(np.uint64) + np.uint64(1))), 2 * band, least))
-            if parts == joined and len(filled) <= differ:
-                found.append((mix(elements ^ mix(np.array([salt]))), 2 * band + 1, size - differ))
+            found.append((mix(sketch + salt * (filled.astype(np.uint64) + np.uint64(1))), 2 * band,
+                          max(1, len(filled) - differ)))
+        if len(filled) <= differ:
+            found.append((mix(elements ^ mix(np.array([salt]))), 2 * band + 1, size - apart))
     if not found:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     sizes = [len(k) for k, _, _ in found]
@@ -159,14 +174,18 @@ def _identifier(n: int):
     return identify
 
 
-def _set_maker(n: int):
+def _set_maker(n: int, percent: int):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s for _, texts in chunks(batch.column("text")) for s in ngram_sets(texts, n)]
+            keys = [join_keys(s, percent, None, FINE) for s in sets]
             yield pa.RecordBatch.from_pydict({
                 "node": batch.column("node"), "size": pa.array(map(len, sets), pa.int64()),
                 "bits": pa.array([parity_bits(s).tobytes() for s in sets], pa.binary()),
-                "elements": pa.array([s.astype(">u8").tobytes() for s in sets], pa.binary())})
+                "elements": pa.array([s.astype(">u8").tobytes() for s in sets], pa.binary()),
+                "keys": pa.array([k.astype(np.int64) for k, _, _ in keys], pa.list_(pa.int64())),
+                "kinds": pa.array([k.astype(np.int32) for _, k, _ in keys], pa.list_(pa.int32())),
+                "shared": pa.array([k.astype(np.int32) for _, _, k in keys], pa.list_(pa.int32()))})
 
     return make
 
@@ -196,6 +215,13 @@ def _verifier(percent: int):
     return verify
 
 
+def _members(sketches: DataFrame) -> DataFrame:
+    """One row for each key of each set, whose root is the set itself."""
+    return sketches.select("node", F.explode(F.arrays_zip("keys", "kinds", "shared")).alias("k")).select(
+        F.col("k.keys").alias("key"), "node", F.col("k.kinds").alias("kind"), F.col("k.shared").alias("shared"),
+        F.col("node").alias("root"))
+
+
 def _undecided(members: DataFrame) -> DataFrame:
     """Members of keys that still hold several components, if they have enough such keys.
 
@@ -211,6 +237,17 @@ def _undecided(members: DataFrame) -> DataFrame:
     return members
 
 
+def _without_common_keys(members: DataFrame) -> DataFrame:
+    """Leave out each set's most frequent keys, as many as it can spare and still meet similar sets ``MEETINGS`` times.
+
+    All sets rank their keys alike, so the rarest keys that two sets share stay in both.
+    """
+    place = F.row_number().over(Window.partitionBy("node", "kind").orderBy(F.desc("size"), "key"))
+    sized = members.withColumn("size", F.count("*").over(Window.partitionBy("key"))).withColumn("place", place)
+    return sized.filter(F.col("place") > F.col("shared") - MEETINGS).withColumn(
+        "shared", F.least("shared", F.lit(MEETINGS))).drop("size", "place")
+
+
 def link_components(df: DataFrame, key: str, text: str, n: int = NGRAM, percent: int = PERCENT,
                     words: int | None = WORDS) -> DataFrame:
     """Group rows whose texts are linked, directly or through others.
@@ -220,8 +257,8 @@ def link_components(df: DataFrame, key: str, text: str, n: int = NGRAM, percent:
     word sequence as the only element.  Returns for every row ``key``,
     ``n_shingles`` (size of the set) and ``component_id``, the smallest key of
     its component.  Null and empty texts have no elements and link with nothing,
-    so they keep their own key.  ``words`` limits the sketch words on which large
-    sets are joined; None makes sure of every link at about four times the
+    so they keep their own key.  ``words`` limits the parts of large sets in the
+    first step of the join; None makes sure of every link at several times the
     shuffle.  Rows with null keys take part; a component of
     such rows alone has a null id.  Repeated keys are separate rows.
     """
@@ -233,14 +270,13 @@ def link_components(df: DataFrame, key: str, text: str, n: int = NGRAM, percent:
 
     sketches = rows.filter("node is not null").groupBy("node").agg(
         *(F.first(c).alias(c) for c in ("keys", "kinds", "shared")))
-    met = sketches.select("node", F.explode(F.arrays_zip("keys", "kinds", "shared")).alias("k")).select(
-        F.col("k.keys").alias("key"), "node", F.col("k.kinds").alias("kind"), F.col("k.shared").alias("shared"),
-        F.col("node").alias("root"))
-    members = space.save("members", _undecided(met))
+    alike = space.save("alike", _undecided(_members(sketches)).select("node").distinct())
     texts = source.mapInArrow(_identifier(n), "node long, text string")
-    sets = space.save("sets", texts.join(members.select("node").distinct(), "node", "left_semi")
+    sets = space.save("sets", texts.join(alike, "node", "left_semi")
                       .groupBy("node").agg(F.first("text").alias("text"))
-                      .mapInArrow(_set_maker(n), "node long, size long, bits binary, elements binary"))
+                      .mapInArrow(_set_maker(n, percent), "node long, size long, bits binary, elements binary, "
+                                  "keys array<long>, kinds array<int>, shared array<int>"))
+    members = space.save("members", _undecided(_without_common_keys(_undecided(_members(sets)))))
 
     def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
         for end in "ab":
@@ -274,7 +310,7 @@ def link_components(df: DataFrame, key: str, text: str, n: int = NGRAM, percent:
         rest = (members.join(first.select("key", F.col("a").alias("node")), ["key", "node"], "left_anti").drop("root")
                 .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
         members = space.save("members", _undecided(rest.select(*members.columns)))
-        leads *= 4
+        leads *= 8
 
     rows = rows.select("id", "size", "node")
     rows = rows.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))

@@ -6,7 +6,7 @@ import re
 import numpy as np
 
 from starledger.llm.decontamination import contaminated, find_passages
-from starledger.llm.near_duplicates import link_components, parity_bits, parity_distance
+from starledger.llm.near_duplicates import join_keys, link_components, parity_bits, parity_distance
 
 SCHEMA = "doc_id long, text string, size long, node string, n_hit string"
 
@@ -66,6 +66,21 @@ def test_parity_distance_never_exceeds_the_difference():
             assert apart <= len(np.setxor1d(a, b)) and (changed or apart == 0)
 
 
+def test_similar_sets_share_as_many_keys_as_promised():
+    r = np.random.default_rng(11)
+    for size in (1, 5, 30, 146, 900):
+        for density, words in ((1, None), (1, 96), (4, None)):
+            common = r.integers(0, 2 ** 64, size, np.uint64)
+            for own, other in ((size // 3, 0), (0, size // 3), (size // 6, size // 6)):
+                a, b = (np.unique(np.concatenate([common, r.integers(0, 2 ** 64, n, np.uint64)])) for n in (own, other))
+                mine, theirs = (join_keys(s, words=words, density=density) for s in (a, b))
+                met = np.isin(mine[0], theirs[0])
+                # The sets meet in the size bands they have in common, one at least.
+                enough = [met[mine[1] == kind].sum() >= mine[2][mine[1] == kind][0] for kind in np.unique(mine[1])
+                          if met[mine[1] == kind].any()]
+                assert enough and all(enough)
+
+
 def test_no_documents_and_repeated_rows(spark):
     assert link_components(rows_of(spark, []), "doc_id", "text").count() == 0
     twice = rows_of(spark, ["a b c"]).union(rows_of(spark, ["a b c"]))
@@ -122,6 +137,6 @@ def test_copies_that_resemble_only_their_original(spark):
     assert sum(100 * len(a & b) >= 75 * len(a | b) for a in sets[1:] for b in sets[1:]) < 200
     unrelated = " ".join(original[:100] + [f"u{i}" for i in range(600)])
     rows = rows_of(spark, [unrelated, *texts])
-    for words in (64, None):
+    for words in (96, None):
         found = {r["doc_id"]: r["component_id"] for r in link_components(rows, "doc_id", "text", words=words).collect()}
         assert found == {0: 0} | dict.fromkeys(range(1, 62), 1)
