@@ -12,12 +12,14 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starledger.operators import cleaning, profile, quality, reconcile
 from starledger.plans import (
-    behaviour, delivery_status, history, incremental, kpi_functions, kpis, lookups, reports, rewrites, views)
+    behaviour, delivery_status, drilldown, history, incremental, kpi_functions, kpis, lookups, reports, rewrites, views)
 from starledger.plans import business_report as findings
-from starledger.plans.load import code_digest, publish_load, published, published_warehouse, store_for
+from starledger.operators.model import LoadError
+from starledger.plans.load import STAGED, code_digest, publish_load, published, published_warehouse, store_for
 from starledger.sources import exports, fingerprints, layout
 from starledger.sources.store import WarehouseStore, workspace_root
 
@@ -245,6 +247,10 @@ def vw_category_region_profitability(spark, source_dir):
     return views.vw_category_region_profitability(_wh(spark, source_dir))
 
 
+def dashboard_drilldown(spark, source_dir):
+    return drilldown.dashboard_drilldown(_wh(spark, source_dir))
+
+
 # -- KPI routines -------------------------------------------------------------
 
 def calculate_kpis(spark, source_dir):
@@ -287,6 +293,28 @@ def create_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
                                          "loaded_rows bigint, recreated_rows bigint")
 
 
+def remove_old_versions(spark: SparkSession, source_dir: str, keep: int = 2,
+                        cutoffs: tuple[str | None, ...] = ("2022-01-01", "2023-01-01", None)) -> DataFrame:
+    """Publish a version of the deliveries before each cutoff, then keep only the newest.
+
+    One row per published version: its fact rows when published, and those read
+    from it after the removal.  A load that fails publishes nothing.
+    """
+    store, published_lines = new_store(spark, "renewed"), {}
+    files, lines = exports.export_files(spark, source_dir), exports.order_lines(spark, source_dir)
+    for cutoff in cutoffs:
+        known = files if cutoff is None else files.filter(F.col("exported_at") < F.lit(cutoff).cast("timestamp_ntz"))
+        try:
+            load = publish_load(spark, known, lines.join(known.select("file_id"), "file_id", "left_semi"), store, str(cutoff))
+        except LoadError:
+            continue
+        published_lines[load.version] = load.warehouse.fact_sales.count()
+    removed = store.remove_old_versions(keep, intermediate=(STAGED,))
+    rows = [(i, n, version not in removed, None if version in removed else store.open(version).fact_sales.count())
+            for i, (version, n) in enumerate(published_lines.items(), 1)]
+    return spark.createDataFrame(rows, "version int, published_lines bigint, kept boolean, readable_lines bigint")
+
+
 def _history(spark: SparkSession, source_dir: str) -> history.History:
     return history.load_history(exports.export_files(spark, source_dir), exports.order_lines(spark, source_dir),
                                 exports.read_table(spark, source_dir, "warehouse_loads"), new_store(spark, "history"))

@@ -390,6 +390,18 @@ _REGION_VIEW = f"""
 
 VW_CATEGORY_REGION_PROFITABILITY = STAR_SCHEMA + _REGION_VIEW + "SELECT * FROM rv"
 
+DASHBOARD_DRILLDOWN = STAR_SCHEMA + f"""
+, w AS (SELECT f.*, f.order_date_key // 10000 y, f.order_date_key // 100 % 100 m, l.region, l.state, p.category, p.sub_category
+        FROM fact_sales f JOIN dim_location l USING (location_key) JOIN dim_product p USING (product_key))
+, d AS (SELECT CAST(y AS INTEGER) order_year, CAST(m AS INTEGER) order_month, region, state, category, sub_category,
+               count(*) number_of_lines, count(DISTINCT order_id) number_of_orders,
+               count(DISTINCT customer_key) number_of_customers, CAST(sum(quantity) AS BIGINT) total_quantity,
+               CAST(sum(sales) AS {M}) total_sales, CAST(sum(profit) AS {M}) total_profit
+        FROM w GROUP BY ROLLUP (y, m), ROLLUP (region, state), ROLLUP (category, sub_category)
+        HAVING count(*) > 0)
+SELECT *, {margin()} profit_margin_percent FROM d
+"""
+
 ORDER_RANGE_TOTALS = STAR_SCHEMA + f"""
 SELECT count(*) lines, CAST(sum(sales) AS {M}) sales, CAST(sum(profit) AS {M}) profit
 FROM fact_sales WHERE order_date_key >= 20210101 AND order_date_key < 20220101

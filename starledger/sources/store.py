@@ -45,6 +45,7 @@ class WarehouseStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._begun: list[str] = []
 
     # -- layout -----------------------------------------------------------
     def version_path(self, version: str) -> str:
@@ -55,7 +56,9 @@ class WarehouseStore:
 
     def new_version(self) -> str:
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        return f"{stamp}-{uuid.uuid4().hex[:8]}"
+        version = f"{stamp}-{uuid.uuid4().hex[:8]}"
+        self._begun.append(version)
+        return version
 
     # -- writing ----------------------------------------------------------
     def write(self, version: str, name: str, df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
@@ -72,6 +75,35 @@ class WarehouseStore:
         record = self.spark.createDataFrame([(version, now, fingerprint, rows)], COMMIT)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{version}")
 
+    def remove_old_versions(self, keep: int = 2, intermediate: tuple[str, ...] = ()) -> list[str]:
+        """Free the storage of all but the newest ``keep`` versions; return the committed versions that went.
+
+        Versions that never were committed go too, and so do the tables named in
+        ``intermediate``, which only the load itself reads.  A version's commit
+        record goes first: a stop on the way leaves no record without its files,
+        and the next call removes the rest.  Only versions begun through this
+        object are touched, never those of another run.
+        """
+        if keep < 1:
+            raise ValueError("at least one version must be kept")
+        commits = self.commits()
+        committed = sorted(r["version"] for r in commits.select("version").collect()) if commits is not None else []
+        kept = set(committed[-keep:])
+        for version in self._begun:
+            if version in kept:
+                for name in intermediate:
+                    self._delete(self.table_path(version, name))
+            else:
+                self._delete(f"{self.root}/_commits/{version}")
+                self._delete(self.version_path(version))
+        return [v for v in committed if v in self._begun and v not in kept]
+
+    def _delete(self, path: str) -> None:
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = target.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if files.exists(target) and not files.delete(target, True):
+            raise OSError(f"cannot delete {path}")
+
     # -- reading ----------------------------------------------------------
     def commits(self) -> DataFrame | None:
         try:
