@@ -62,3 +62,8 @@ def with_cell(row: list[str], column: str, value) -> list:
     out = list(row)
     out[COLUMNS.index(column)] = value
     return out
+
+
+def plan(df: DataFrame) -> str:
+    """The physical plan, to see what is shuffled or computed again."""
+    return df._jdf.queryExecution().executedPlan().toString()
