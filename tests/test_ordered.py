@@ -56,3 +56,18 @@ def test_sorted_path_equals_row_number(spark):
                      F.row_number().over(w).alias("i"))
     assert got.select("k", "v", "run", "i").exceptAll(want).count() == 0
     assert got.count() == df.count()
+
+
+def test_ranges_come_from_the_given_keys(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    keys = spark.range(0, 3000, 3)
+    rows = keys.withColumn("double", F.col("id") * 2).mapInArrow(counted, "id long, double long")
+    numbered = dense_index(rows, ["id"], "n", ranges=5, keys=keys).collect()
+    assert sorted((r["n"], r["id"], r["double"]) for r in numbered) == [(i + 1, 3 * i, 6 * i) for i in range(1000)]
+    assert read.value <= 2000  # once for the ranges of the shuffle, once for the result
