@@ -6,6 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from starledger.plans import kpi_functions, kpis
 from starledger.schema import TABLES
@@ -150,3 +151,15 @@ def test_overview_adds_up(wh):
     for name in ("total_sales", "total_profit", "total_quantity", "number_of_orders", "loss_making_lines"):
         totals = {grain: sum(r[name] for r in rows if r["grain"] == grain) for grain in ("all", *kpis.PERIODS)}
         assert len(set(totals.values())) == 1
+
+
+def test_cells_are_copied_only_for_scopes_that_can_count_them(spark):
+    cells = spark.sql("SELECT 'O1' AS order_id, DATE'2020-05-01' AS order_date, 'Paper' AS category, 'North' AS region, "
+                      "0 AS enters, 1000 AS leaves")
+    requests = spark.createDataFrame(
+        [("early", "", 3, "2020-01-01", "2020-02-01"), ("late", "", 1000, "2020-01-01", "2020-12-31"),
+         ("hit", "", 999, "2020-01-01", "2020-02-01"), ("hit", "", 999, "2020-06-01", "2020-07-01")],
+        "scope string, label string, version int, first string, last string").select(
+        "scope", kpis._filters(F.lit(None).cast("string"), F.lit(None).cast("string")).alias("filters"), "version",
+        F.col("first").cast("date"), F.col("last").cast("date"))
+    assert [r["scope"] for r in kpis.scoped_cells(cells, requests).collect()] == ["hit"]
