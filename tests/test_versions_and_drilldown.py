@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 
 from fixtures import EDGE_ROWS, export, one_file
 from starledger import jobs
+from starledger.plans import load as loads
 from starledger.plans.drilldown import dashboard_drilldown
 from starledger.plans.load import STAGED, publish_load
 from starledger.sources.store import WarehouseStore, workspace_root
@@ -45,6 +46,16 @@ def test_three_loads_leave_two_versions(spark, data_dir):
     assert [r[3] for r in rows] == [None, rows[1][1], rows[2][1]] and rows[2][1] > 0
 
 
+def test_three_loads_clean_their_rows_once(spark, tmp_path, monkeypatch):
+    files, lines = export(spark, [one_file(EDGE_ROWS)])
+    files.write.parquet(f"{tmp_path}/export_files.parquet")
+    lines.write.parquet(f"{tmp_path}/order_lines.parquet")
+    cleanings, clean = [], loads.stage_rows
+    monkeypatch.setattr(loads, "stage_rows", lambda rows: cleanings.append(1) or clean(rows))
+    rows = jobs.remove_old_versions(spark, str(tmp_path), keep=1, cutoffs=(None, None)).collect()
+    assert [tuple(r) for r in rows] == [(1, 7, False, None), (2, 7, True, 7)] and len(cleanings) == 1
+
+
 def test_depths_by_hand(spark, store):
     wh = publish_load(spark, *export(spark, [one_file(EDGE_ROWS)]), store, "test").warehouse
     found = {tuple(r)[:6]: tuple(r)[6:9] for r in dashboard_drilldown(wh).collect()}
