@@ -6,7 +6,8 @@ import re
 import numpy as np
 
 from starledger.llm.decontamination import contaminated, find_passages
-from starledger.llm.near_duplicates import join_keys, link_components, parity_bits, parity_distance
+from starledger.llm.near_duplicates import (
+    WORDS, join_keys, link_components, minimum_hashes, minimum_keys, parity_bits, parity_distance)
 
 SCHEMA = "doc_id long, text string, size long, node string, n_hit string"
 
@@ -81,6 +82,19 @@ def test_similar_sets_share_as_many_keys_as_promised():
                 assert enough and all(enough)
 
 
+def test_sets_of_any_size_meet_similar_ones_on_few_keys():
+    r = np.random.default_rng(13)
+    orders = minimum_hashes(75, WORDS)
+    for size in (7, 70, 1_400):
+        for _ in range(300):
+            a, other, unrelated = r.integers(0, 2 ** 64, (3, size), np.uint64)
+            b = np.concatenate([a[:size * 6 // 7], other[size * 6 // 7:]])  # a similarity of exactly 0.75
+            keys = minimum_keys(a, orders)
+            assert len(keys) == len(set(keys)) == WORDS <= 50
+            assert np.isin(keys, minimum_keys(b, orders)).any()
+            assert not np.isin(keys, minimum_keys(unrelated, orders)).any()
+
+
 def test_no_documents_and_repeated_rows(spark):
     assert link_components(rows_of(spark, []), "doc_id", "text").count() == 0
     twice = rows_of(spark, ["a b c"]).union(rows_of(spark, ["a b c"]))
